@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubhouse.operators import reports
+from clubhouse.operators import directory, quality, reports
 from clubhouse.tables import Tables
 
 
@@ -94,3 +94,97 @@ def progress_change(spark: SparkSession, root: str) -> DataFrame:
 
 def lapsing_members(spark: SparkSession, root: str) -> DataFrame:
     return reports.lapsing_members(_t(spark, root))
+
+
+# Directories and lookups
+def member_directory(spark: SparkSession, root: str) -> DataFrame:
+    return directory.member_directory(_t(spark, root))
+
+
+def search_members(spark: SparkSession, root: str) -> DataFrame:
+    return directory.search_members(_t(spark, root))
+
+
+def member_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return directory.member_profiles(_t(spark, root))
+
+
+def visit_history(spark: SparkSession, root: str) -> DataFrame:
+    return directory.visit_history(_t(spark, root))
+
+
+def progress_history(spark: SparkSession, root: str) -> DataFrame:
+    return directory.progress_history(_t(spark, root))
+
+
+def plan_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return directory.plan_catalog(_t(spark, root))
+
+
+def trainer_load(spark: SparkSession, root: str) -> DataFrame:
+    return directory.trainer_load(_t(spark, root))
+
+
+def trainer_clients(spark: SparkSession, root: str) -> DataFrame:
+    return directory.trainer_clients(_t(spark, root))
+
+
+def latest_subscription(spark: SparkSession, root: str) -> DataFrame:
+    return directory.latest_subscription(_t(spark, root))
+
+
+def expiring_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    return directory.expiring_subscriptions(_t(spark, root))
+
+
+def alert_inbox(spark: SparkSession, root: str) -> DataFrame:
+    return directory.alert_inbox(_t(spark, root))
+
+
+# Data quality and scoping
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_constraints(_t(spark, root))
+
+
+def find_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.find_duplicates(_t(spark, root))
+
+
+def find_orphans(spark: SparkSession, root: str) -> DataFrame:
+    return quality.find_orphans(_t(spark, root))
+
+
+def duplicate_open_visits(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_open_visits(_t(spark, root))
+
+
+def visit_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return quality.visit_anomalies(_t(spark, root))
+
+
+def subscription_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    return quality.subscription_overlaps(_t(spark, root))
+
+
+def dangling_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dangling_accounts(_t(spark, root))
+
+
+def duplicate_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_alerts(_t(spark, root))
+
+
+def alert_member_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.alert_member_mismatch(_t(spark, root))
+
+
+def resolve_member_identities(spark: SparkSession, root: str) -> DataFrame:
+    return quality.resolve_member_identities(_t(spark, root))
+
+
+def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.table_counts(_t(spark, root))
+
+
+def scope_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.scope_rows(_t(spark, root))

@@ -29,6 +29,7 @@ def local_session(cores: int | str = "*", app: str = "clubhouse", shuffle_partit
     """A local session for development and tests, UI off."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.driver.memory", "8g"))
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
