@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clubhouse.operators import directory, quality, reports
+from clubhouse.session import fresh_dir
+from clubhouse.sources import requests, tables_io
 from clubhouse.tables import Tables
 
 
@@ -188,3 +190,21 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def scope_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.scope_rows(_t(spark, root))
+
+
+# Sources and sinks: each writes into a new folder under the session's
+# checkpoint folder and returns what it wrote.
+def load_tables(spark: SparkSession, root: str) -> DataFrame:
+    return tables_io.load_tables(_t(spark, root), fresh_dir(spark, "typed"))
+
+
+def write_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return tables_io.write_snapshot(_t(spark, root), fresh_dir(spark, "snapshot"))
+
+
+def export_json(spark: SparkSession, root: str) -> DataFrame:
+    return tables_io.export_json(_t(spark, root), fresh_dir(spark, "json"))
+
+
+def parse_change_requests(spark: SparkSession, root: str) -> DataFrame:
+    return requests.parse_change_requests(_t(spark, root).change_requests)
