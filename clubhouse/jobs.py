@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubhouse.operators import directory, quality, reports
+from clubhouse.operators import directory, front_desk, lifecycle, quality, reports
 from clubhouse.session import fresh_dir
 from clubhouse.sources import requests, tables_io
 from clubhouse.tables import Tables
@@ -208,3 +208,82 @@ def export_json(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_change_requests(spark: SparkSession, root: str) -> DataFrame:
     return requests.parse_change_requests(_t(spark, root).change_requests)
+
+
+# Lifecycle jobs: each writes its new tables and verdicts into a new folder
+# under the session's checkpoint folder and returns the verdicts.
+def _commit(spark: SparkSession, result: lifecycle.JobResult, purpose: str) -> DataFrame:
+    return lifecycle.commit(result, fresh_dir(spark, purpose))
+
+
+def alerts_for_new_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.alerts_for_new_subscriptions(_t(spark, root).subscriptions)
+
+
+def expiry_sweep(spark: SparkSession, root: str) -> DataFrame:
+    return _commit(spark, lifecycle.expiry_sweep(_t(spark, root)), "sweep")
+
+
+def sweep_backfill(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.sweep_backfill(_t(spark, root), fresh_dir(spark, "backfill"))
+
+
+def provision_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.provision_accounts(_t(spark, root))
+
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return lifecycle.assign_ids(t.change_requests.select("seq"), ["seq"], lifecycle.max_id(t.attendance, "attendance_id"))
+
+
+def membership_spells(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.membership_spells(_t(spark, root))
+
+
+def register_members(spark: SparkSession, root: str) -> DataFrame:
+    return _commit(spark, front_desk.register_members(_t(spark, root)), "register")
+
+
+def renew_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    return _commit(spark, front_desk.renew_subscriptions(_t(spark, root)), "renew")
+
+
+def check_in(spark: SparkSession, root: str) -> DataFrame:
+    return _commit(spark, front_desk.check_in(_t(spark, root)), "check-in")
+
+
+def check_out(spark: SparkSession, root: str) -> DataFrame:
+    return _commit(spark, front_desk.check_out(_t(spark, root)), "check-out")
+
+
+def update_members(spark: SparkSession, root: str) -> DataFrame:
+    return _commit(spark, front_desk.update_members(_t(spark, root)), "update-members")
+
+
+def set_member_status(spark: SparkSession, root: str) -> DataFrame:
+    return _commit(spark, front_desk.set_member_status(_t(spark, root)), "member-status")
+
+
+def create_plans(spark: SparkSession, root: str) -> DataFrame:
+    return _commit(spark, front_desk.create_plans(_t(spark, root)), "create-plans")
+
+
+def update_plans(spark: SparkSession, root: str) -> DataFrame:
+    return _commit(spark, front_desk.update_plans(_t(spark, root)), "update-plans")
+
+
+def create_trainers(spark: SparkSession, root: str) -> DataFrame:
+    return _commit(spark, front_desk.create_trainers(_t(spark, root)), "create-trainers")
+
+
+def update_trainers(spark: SparkSession, root: str) -> DataFrame:
+    return _commit(spark, front_desk.update_trainers(_t(spark, root)), "update-trainers")
+
+
+def validate_signups(spark: SparkSession, root: str) -> DataFrame:
+    return front_desk.validate_signups(_t(spark, root))
+
+
+def onboard_signups(spark: SparkSession, root: str) -> DataFrame:
+    return _commit(spark, front_desk.onboard_signups(_t(spark, root)), "signups")

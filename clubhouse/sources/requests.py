@@ -40,32 +40,20 @@ _NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 _NUMERIC_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
-
-
-def _type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(_field(v, name))
-
-
-def _text(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "string")
-
-
-def _integer(v: Column, name: str) -> tuple[Column, Column]:
+def _integer(name: str) -> tuple[Column, Column]:
     """(coerced bigint, ok) for an id-like field; ok is also true when absent or null."""
-    typ, txt = _type(v, name), _text(v, name)
-    as_int = F.when(typ == "BIGINT", F.try_variant_get(v, f"$.{name}", "bigint"))
+    typ, txt = F.col(f"{name}__ty"), F.col(f"{name}__t")
+    as_int = F.when(typ == "BIGINT", F.col(f"{name}__i"))
     as_str = F.when((typ == "STRING") & txt.rlike(_DIGITS), F.expr(f"try_cast(`{name}__t` AS bigint)"))
     value = F.coalesce(as_int, as_str)
     ok = typ.isNull() | (typ == "VOID") | value.isNotNull()
     return value, ok
 
 
-def _price(v: Column) -> tuple[Column, Column]:
-    typ, txt = _type(v, "price"), _text(v, "price")
+def _price() -> tuple[Column, Column]:
+    typ, txt = F.col("price__ty"), F.col("price__t")
     numeric = typ.isin(*_NUMERIC_TYPES) | typ.startswith("DECIMAL")
-    as_num = F.when(numeric, F.try_variant_get(v, "$.price", "double"))
+    as_num = F.when(numeric, F.col("price__d"))
     as_str = F.when((typ == "STRING") & txt.rlike(_NUMBER), F.expr("try_cast(trim(`price__t`) AS double)"))
     value = F.coalesce(as_num, as_str)
     ok = typ.isNull() | (typ == "VOID") | value.isNotNull()
@@ -79,23 +67,31 @@ def _missing(name: str) -> Column:
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Every request with its typed fields, ``valid`` and first ``reason``."""
-    v = F.try_parse_json("body")
-    base = requests.select("seq", "kind", "received_at", "body", v.alias("_v"))
+    """Every request with its typed fields, ``valid`` and first ``reason``.
+
+    The body is parsed once; each field's JSON type and text are extracted
+    once into columns that the checks then refer to."""
+    base = requests.select("seq", "kind", "received_at", "body", F.try_parse_json("body").alias("_v"))
     v = F.col("_v")
-    texts = {f"{n}__t": _text(v, n) for n in (*ID_FIELDS, "price", *TEXT_FIELDS)}
-    base = base.withColumns(texts).withColumn("_top", F.schema_of_variant(v))
-    cols, oks = {}, []
+    extract = [F.schema_of_variant(v).alias("_top")]
+    for n in (*ID_FIELDS, "price", *TEXT_FIELDS):
+        extract.append(F.try_variant_get(v, f"$.{n}", "string").alias(f"{n}__t"))
+    for n in (*ID_FIELDS, "price"):
+        extract.append(F.schema_of_variant(F.variant_get(v, f"$.{n}", "variant")).alias(f"{n}__ty"))
+    for n in ID_FIELDS:
+        extract.append(F.try_variant_get(v, f"$.{n}", "bigint").alias(f"{n}__i"))
+    extract.append(F.try_variant_get(v, "$.price", "double").alias("price__d"))
+    base = base.select("seq", "kind", "received_at", "body", *extract)
+
+    cols, oks = [], []
     for n in ID_FIELDS:
-        value, ok = _integer(v, n)
-        cols[n] = value.cast("int") if n == "duration_months" else value
+        value, ok = _integer(n)
+        cols.append((value.cast("int") if n == "duration_months" else value).alias(n))
         oks.append((n, ok))
-    price, price_ok = _price(v)
-    cols["price"] = price
+    price, price_ok = _price()
+    cols.append(price.alias("price"))
     oks.append(("price", price_ok))
-    for n in TEXT_FIELDS:
-        cols[n] = F.col(f"{n}__t")
-    base = base.withColumns(cols)
+    cols += [F.col(f"{n}__t").alias(n) for n in TEXT_FIELDS]
 
     malformed = F.col("_top").isNull() | ~F.col("_top").startswith("OBJECT")
     reason = F.when(malformed, "malformed").when(~F.col("kind").isin(*KINDS), "unknown_kind")
@@ -106,9 +102,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     for k, fields in REQUIRED.items():
         for f in fields:
             reason = reason.when((kind == k) & _missing(f), f"missing:{f}")
-    out = base.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    out = base.select("seq", "kind", "received_at", "body", reason.alias("reason"), *cols)
     keep = ["seq", "kind", "received_at", "body", "valid", "reason", *ID_FIELDS, "price", *TEXT_FIELDS]
-    return out.select(*keep)
+    return out.withColumn("valid", F.col("reason").isNull()).select(*keep)
 
 
 def parse_change_requests(requests: DataFrame) -> DataFrame:
