@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clubhouse.operators import directory, front_desk, lifecycle, quality, reports
 from clubhouse.session import fresh_dir
 from clubhouse.sources import requests, tables_io
+from clubhouse.streaming import door
 from clubhouse.tables import Tables
 
 
@@ -287,3 +288,50 @@ def validate_signups(spark: SparkSession, root: str) -> DataFrame:
 
 def onboard_signups(spark: SparkSession, root: str) -> DataFrame:
     return _commit(spark, front_desk.onboard_signups(_t(spark, root)), "signups")
+
+
+# Streaming jobs: each runs its stream over everything available into new
+# folders under the session's checkpoint folder, then returns what it wrote.
+def _tracked(spark: SparkSession, root: str) -> str:
+    work = fresh_dir(spark, "visits")
+    door.track_visits(door.stream_table(spark, root, "door_events"), _t(spark, root).members,
+                      f"{work}/out", f"{work}/checkpoint")
+    return f"{work}/out"
+
+
+def track_visits(spark: SparkSession, root: str) -> DataFrame:
+    return door.read_visits(spark, _tracked(spark, root))
+
+
+def door_event_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return door.read_rejects(spark, _tracked(spark, root))
+
+
+def live_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    return door.live_occupancy(door.read_visits(spark, _tracked(spark, root)))
+
+
+def gate_traffic_hourly(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_dir(spark, "gates")
+    door.gate_traffic_hourly(door.stream_table(spark, root, "door_events"), f"{work}/out", f"{work}/checkpoint")
+    return door.read_gate_traffic(spark, f"{work}/out")
+
+
+def land_door_events(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_dir(spark, "landed")
+    door.land_door_events(door.stream_table(spark, root, "door_events"), f"{work}/out", f"{work}/checkpoint")
+    return door.read_landed(spark, f"{work}/out")
+
+
+def stream_expiry_alerts(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_dir(spark, "stream-alerts")
+    door.stream_expiry_alerts(door.stream_table(spark, root, "subscriptions"), f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out").select("subscription_id", "member_id", "alert_type", "days_left",
+                                                    "message", "alert_date", "is_read")
+
+
+def stream_change_requests(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_dir(spark, "stream-requests")
+    door.stream_change_requests(door.stream_table(spark, root, "change_requests"), f"{work}/out",
+                                f"{work}/checkpoint")
+    return door.read_routed_requests(spark, f"{work}/out")
