@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubhouse.operators import directory, front_desk, lifecycle, quality, reports
+from clubhouse.operators import directory, front_desk, insights, lifecycle, quality, reports
+from clubhouse.plans import database
 from clubhouse.session import fresh_dir
 from clubhouse.sources import requests, tables_io
 from clubhouse.streaming import door
@@ -335,3 +336,37 @@ def stream_change_requests(spark: SparkSession, root: str) -> DataFrame:
     door.stream_change_requests(door.stream_table(spark, root, "change_requests"), f"{work}/out",
                                 f"{work}/checkpoint")
     return door.read_routed_requests(spark, f"{work}/out")
+
+
+# Estimates and models
+def approx_monthly_unique_members(spark: SparkSession, root: str) -> DataFrame:
+    return insights.approx_monthly_unique_members(_t(spark, root))
+
+
+def visit_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return insights.visit_duration_quantiles(_t(spark, root))
+
+
+def frequent_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return insights.frequent_visitors(_t(spark, root))
+
+
+def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return insights.churn_risk_model(_t(spark, root))
+
+
+def occupancy_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return insights.occupancy_forecast(_t(spark, root))
+
+
+# Multi-step jobs
+def bootstrap_database(spark: SparkSession, root: str) -> DataFrame:
+    return database.bootstrap_database(_t(spark, root), fresh_dir(spark, "bootstrap"))
+
+
+def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    return database.publish_reports(_t(spark, root), fresh_dir(spark, "reports"))
+
+
+def apply_change_requests(spark: SparkSession, root: str) -> DataFrame:
+    return database.apply_change_requests(_t(spark, root), fresh_dir(spark, "apply"))
