@@ -4,16 +4,20 @@ checks of the DataFrame code (run them with any SQL engine, e.g. DuckDB)."""
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 _PACKAGES = ("clubhouse.operators", "clubhouse.sources", "clubhouse.plans", "clubhouse.streaming")
 
 
 def reference_sql(name: str) -> str:
+    """The statement for ``name``; ``{{other}}`` inside it stands for the text
+    of another statement, used as a subquery."""
     for pkg in _PACKAGES:
         f = resources.files(pkg).joinpath("sql", f"{name}.sql")
         if f.is_file():
-            return f.read_text()
+            text = f.read_text()
+            return re.sub(r"\{\{(\w+)\}\}", lambda m: reference_sql(m.group(1)), text)
     raise KeyError(name)
 
 
