@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clubhouse.session import materialize
+
 UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
 
 
@@ -51,7 +53,7 @@ def first_claims(cands: DataFrame, keys: list[str], owner: str, order: str = "se
     rows = cands.withColumn("_st", F.lit(UNDECIDED)).withColumn("_why", F.lit(None).cast("string"))
     for k, c in static_conflict.items():
         rows = rows.withColumn(f"_static_{k}", F.coalesce(c, F.lit(False)))
-    rows = rows.checkpoint()
+    rows = materialize(rows)
     for _ in range(max_rounds):
         und = F.col("_st") == UNDECIDED
         if rows.filter(und).limit(1).count() == 0:
@@ -78,8 +80,8 @@ def first_claims(cands: DataFrame, keys: list[str], owner: str, order: str = "se
             clear_all = clear_all & ~earlier_any
         decision = decision.when(clear_all, F.lit(ACCEPTED)).otherwise(F.lit(UNDECIDED))
         why = why.when(clear_all, F.lit(None).cast("string"))
-        rows = cur.select(*[F.col(c) for c in rows.columns if c not in ("_st", "_why")],
-                          decision.alias("_st"), why.alias("_why")).checkpoint()
+        rows = materialize(cur.select(*[F.col(c) for c in rows.columns if c not in ("_st", "_why")],
+                          decision.alias("_st"), why.alias("_why")))
     else:
         raise RuntimeError("claims did not settle")
     drop = [c for c in rows.columns if c.startswith("_static_")]

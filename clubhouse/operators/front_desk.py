@@ -23,6 +23,7 @@ from clubhouse.functions.ranking import global_positions
 from clubhouse.operators.claims import first_claims
 from clubhouse.operators.directory import latest_subscription
 from clubhouse.operators.lifecycle import JobResult, alerts_for_new_subscriptions, max_id, number_alerts
+from clubhouse.session import materialize
 from clubhouse.sources.requests import parse_requests
 from clubhouse.sources.tables_io import birth_date
 from clubhouse.tables import Tables, conform
@@ -32,7 +33,7 @@ def requests_of(t: Tables, kind: str) -> DataFrame:
     """The parsed requests of one kind, materialised once: every verdict and
     table the job derives reads them, and a short plan keeps the optimizer
     from re-deriving the parse rules in each branch."""
-    return parse_requests(t.change_requests.filter(F.col("kind") == kind)).checkpoint()
+    return materialize(parse_requests(t.change_requests.filter(F.col("kind") == kind)))
 
 
 def stamp_date(ts="received_at") -> Column:
@@ -94,8 +95,8 @@ def register_members(t: Tables, as_of: dt.date = AS_OF) -> JobResult:
     r = r.withColumn("_r", F.when(F.col("_r").isNull() & (F.col("_phone_taken").isNotNull() | F.col("_phone_later")),
                                   "phone").otherwise(F.col("_r")))
     r = _mark_later(r, "email_t", F.col("_r").isNull(), "_email_later")
-    r = r.withColumn("_r", F.when(F.col("_r").isNull() & (F.col("_email_taken").isNotNull() | F.col("_email_later")),
-                                  "email").otherwise(F.col("_r"))).checkpoint()
+    r = materialize(r.withColumn("_r", F.when(F.col("_r").isNull() & (F.col("_email_taken").isNotNull() | F.col("_email_later")),
+                                  "email").otherwise(F.col("_r"))))
     accepted = global_positions(r.filter(F.col("_r").isNull()), ["seq"], "_rank")
     mm, ms = max_id(t.members, "member_id"), max_id(t.subscriptions, "subscription_id")
     accepted = accepted.withColumns({
@@ -197,7 +198,7 @@ def renew_subscriptions(t: Tables, as_of: dt.date = AS_OF) -> JobResult:
              .join(_flag(t.trainers, "trainer_id", "trainer_ok"), "trainer_id", "left")
              .withColumn("trainer_ok", F.coalesce("trainer_ok", F.lit(False)))
              .join(prior, "member_id", "left"))
-    folded = valid.groupBy("member_id").applyInPandas(_renewal_fold(plans, as_of), RENEW_FOLD_SCHEMA).checkpoint()
+    folded = materialize(valid.groupBy("member_id").applyInPandas(_renewal_fold(plans, as_of), RENEW_FOLD_SCHEMA))
     ms = max_id(t.subscriptions, "subscription_id")
     acc = global_positions(folded.filter("accepted"), ["seq"], "_rank").withColumn("subscription_id",
                                                                                    F.col("_rank") + ms)
@@ -254,7 +255,7 @@ def check_in(t: Tables) -> JobResult:
               .when(F.col("_inside").isNotNull(), "already_inside"))
     r = r.withColumn("_r", reason)
     r = _mark_later(r, "member_id", F.col("_r").isNull(), "_again")
-    r = r.withColumn("_r", F.when(F.col("_again"), "already_inside").otherwise(F.col("_r"))).checkpoint()
+    r = materialize(r.withColumn("_r", F.when(F.col("_again"), "already_inside").otherwise(F.col("_r"))))
     ma = max_id(t.attendance, "attendance_id")
     acc = (global_positions(r.filter(F.col("_r").isNull()), ["seq"], "_rank")
            .withColumns({"attendance_id": F.col("_rank") + ma, "check_in_date": stamp_date(),
@@ -288,9 +289,9 @@ def check_out(t: Tables) -> JobResult:
                .withColumn("closer", F.least("_s_id", "_s_m"))
                .filter(F.col("closer").isNotNull())
                .select("attendance_id", "closer"))
-    closed = (targets.join(r.select(F.col("seq").alias("closer"), "_d", "_t"), "closer")
+    closed = materialize(targets.join(r.select(F.col("seq").alias("closer"), "_d", "_t"), "closer")
               .select(F.col("closer").alias("seq"), "attendance_id", F.col("_d").alias("check_out_date"),
-                      F.col("_t").alias("check_out_time"))).checkpoint()
+                      F.col("_t").alias("check_out_time")))
     closing = closed.select("seq").distinct()
     rejected = (r.join(closing, "seq", "left_anti")
                 .select("seq", F.lit(False).alias("accepted"),
@@ -382,8 +383,8 @@ def create_plans(t: Tables) -> JobResult:
               .when(~F.coalesce(F.col("price") >= 0, F.lit(False)), "price"))
     r = r.withColumn("_r", reason)
     r = _mark_later(r, "name", F.col("_r").isNull(), "_later")
-    r = r.withColumn("_r", F.when(F.col("_r").isNull() & (F.col("_taken").isNotNull() | F.col("_later")), "name")
-                     .otherwise(F.col("_r"))).checkpoint()
+    r = materialize(r.withColumn("_r", F.when(F.col("_r").isNull() & (F.col("_taken").isNotNull() | F.col("_later")), "name")
+                     .otherwise(F.col("_r"))))
     mp = max_id(t.plans, "plan_id")
     acc = global_positions(r.filter(F.col("_r").isNull()), ["seq"], "_rank").withColumn("plan_id", F.col("_rank") + mp)
     cols = ["seq", "accepted", "reason", "plan_id", "name", "duration_months", "price"]
@@ -430,8 +431,8 @@ def create_trainers(t: Tables, as_of: dt.date = AS_OF) -> JobResult:
          .withColumn("_r", F.when(~F.col("valid"), "invalid")))
     cand = first_claims(r.filter(F.col("_r").isNull()), ["phone", "email"], "seq",
                         static_conflict={"phone": F.col("_p").isNotNull(), "email": F.col("_e").isNotNull()})
-    decided = (cand.withColumn("_r", F.col("claim_key"))
-               .unionByName(r.filter(F.col("_r").isNotNull()), allowMissingColumns=True)).checkpoint()
+    decided = materialize(cand.withColumn("_r", F.col("claim_key"))
+               .unionByName(r.filter(F.col("_r").isNotNull()), allowMissingColumns=True))
     mt = max_id(t.trainers, "trainer_id")
     acc = (global_positions(decided.filter(F.col("_r").isNull()), ["seq"], "_rank")
            .withColumns({"trainer_id": F.col("_rank") + mt, "hire_date": F.lit(as_of)}))
@@ -477,7 +478,9 @@ DEFAULT_DOMAINS = ("gmail.com", "yahoo.com")
 def completed_years(birth: Column, as_of: dt.date) -> Column:
     """Whole years from ``birth`` to ``as_of``; a 29 February birthday is
     completed on 1 March in common years."""
-    ymd = lambda d: F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)
+    def ymd(d):
+        return F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)
+
     return F.floor((ymd(F.lit(as_of)) - ymd(birth)) / 10000)
 
 
@@ -527,8 +530,8 @@ def onboard_signups(t: Tables, as_of: dt.date = AS_OF) -> JobResult:
     cand = first_claims(r.filter(F.col("_r").isNull()), ["phone", "national_id", "email"], "seq",
                         static_conflict={"phone": F.col("_p").isNotNull(), "national_id": F.col("_n").isNotNull(),
                                          "email": F.col("_e").isNotNull()})
-    decided = (cand.withColumn("_r", F.col("claim_key"))
-               .unionByName(r.filter(F.col("_r").isNotNull()), allowMissingColumns=True)).checkpoint()
+    decided = materialize(cand.withColumn("_r", F.col("claim_key"))
+               .unionByName(r.filter(F.col("_r").isNotNull()), allowMissingColumns=True))
     ok = decided.filter(F.col("_r").isNull())
     mu, mm, mt, ms = (max_id(t.accounts, "user_id"), max_id(t.members, "member_id"),
                       max_id(t.trainers, "trainer_id"), max_id(t.subscriptions, "subscription_id"))

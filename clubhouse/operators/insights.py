@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clubhouse.defaults import AS_OF
 from clubhouse.functions import time_slot, wall_seconds
+from clubhouse.session import materialize
 from clubhouse.tables import Tables
 
 
@@ -106,7 +107,7 @@ def churn_risk_model(t: Tables, as_of: dt.date = AS_OF) -> DataFrame:
     """Train a logistic regression on subscriptions that ended 365 to 121 days
     before ``as_of``, and score those that ended 120 to 31 days before it
     with the probability that the member lapses."""
-    ex = churn_examples(t, as_of).checkpoint()
+    ex = materialize(churn_examples(t, as_of))
     d = F.datediff(F.lit(as_of), F.col("end_date"))
     train = ex.filter(d.between(121, 365))
     held = ex.filter(d.between(31, 120))
@@ -145,7 +146,7 @@ def occupancy_forecast(t: Tables, as_of: dt.date = AS_OF, horizon: int = 28, tre
     the driver."""
     cutoff = as_of - dt.timedelta(days=horizon)
     first = cutoff - dt.timedelta(days=trend_window - 1)
-    series = daily_counts(t, first, as_of).checkpoint()
+    series = materialize(daily_counts(t, first, as_of))
     hist = series.filter(F.col("date") <= F.lit(cutoff)).withColumn("x", F.datediff("date", F.lit(first)))
     recent = F.col("date") > F.lit(cutoff - dt.timedelta(days=horizon))
     s = hist.agg(F.regr_slope("c", "x").alias("b"), F.regr_intercept("c", "x").alias("a"),

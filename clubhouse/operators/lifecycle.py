@@ -13,11 +13,13 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from clubhouse.defaults import ADMIN_EMAIL, AS_OF, LIVE_SUBSCRIPTION
 from clubhouse.functions import trim_unicode
 from clubhouse.functions.ranking import global_positions
+from clubhouse.session import materialize
 from clubhouse.tables import Tables, conform
 
 
@@ -102,8 +104,8 @@ def expiry_sweep(t: Tables, as_of: dt.date = AS_OF, escalate: bool = False) -> J
                          .when(F.col("pass_no") == URGENT_PASS, "Urgent").otherwise("Warning"))
              .withColumn("days_left", F.when(F.col("pass_no") == EXPIRED_PASS, -1).otherwise(F.col("d")).cast("int")))
     held = t.alerts.select("subscription_id", "alert_type").distinct().withColumn("_held", F.lit(True))
-    moves = (moves.join(held, ["subscription_id", "alert_type"], "left")
-                  .withColumn("alert_created", F.col("_held").isNull()).drop("_held")).checkpoint()
+    moves = materialize(moves.join(held, ["subscription_id", "alert_type"], "left")
+                  .withColumn("alert_created", F.col("_held").isNull()).drop("_held"))
     verdicts = moves.select("subscription_id", "member_id", "old_status", "new_status", "alert_type", "days_left",
                             "alert_created")
 
@@ -124,9 +126,12 @@ def expiry_sweep(t: Tables, as_of: dt.date = AS_OF, escalate: bool = False) -> J
 
 
 def _done(spark, path: str) -> bool:
-    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
+    """True when a folder was written completely (its _SUCCESS marker exists)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
 
 
 def sweep_backfill(t: Tables, work_dir: str, start: dt.date = dt.date(2026, 8, 1),

@@ -19,6 +19,7 @@ from clubhouse.defaults import (
     SUBSCRIPTION_STATUSES, TRAINER_STATUSES, VISIT_STATUSES,
 )
 from clubhouse.functions import trim_unicode, valid_time, wall_seconds
+from clubhouse.session import materialize
 from clubhouse.tables import DOMAIN_TABLES, KEYS, Tables
 
 # Required columns per table (the key column aside).
@@ -281,14 +282,14 @@ def resolve_member_identities(t: Tables, max_rounds: int = 64) -> DataFrame:
     each member the smallest label among its keys. Rounds stop when nothing
     changes (the longest chain of links bounds their number); lineage is cut
     with a reliable checkpoint each round."""
-    edges = identity_keys(t).distinct().checkpoint()
+    edges = materialize(identity_keys(t).distinct())
     labels = edges.select("member_id").distinct().withColumn("label", F.col("member_id"))
     for _ in range(max_rounds):
         key_label = (edges.join(labels, "member_id").groupBy("key").agg(F.min("label").alias("kl")))
         new = (edges.join(key_label, "key").groupBy("member_id").agg(F.min("kl").alias("nl"))
                .join(labels, "member_id")
                .select("member_id", F.least("label", "nl").alias("label"), (F.col("nl") < F.col("label")).alias("chg")))
-        new = new.checkpoint()
+        new = materialize(new)
         changed = new.filter("chg").limit(1).count()
         labels = new.select("member_id", "label")
         if not changed:

@@ -121,7 +121,10 @@ def crowd_level_history(t: Tables, quiet_max: int = 15, moderate_max: int = 30)
         wall_seconds("check_in_date", "check_in_time").alias("in_s"),
         wall_seconds("check_out_date", "check_out_time").alias("out_s"))
     a = a.filter(F.col("in_s").isNotNull())
-    ceil_hour = lambda s: (F.ceil(s / 3600) * 3600).cast("bigint")
+
+    def ceil_hour(s):
+        return (F.ceil(s / 3600) * 3600).cast("bigint")
+
     stays = a.filter(F.col("out_s").isNull() | (F.col("out_s") > F.col("in_s")))
     deltas = (stays.select(F.explode(F.array(
         F.struct(ceil_hour(F.col("in_s")).alias("h"), F.lit(1).alias("d")),

@@ -61,3 +61,15 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A folder no earlier run has used, under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/clubhouse-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint in the shared
+    checkpoint folder. The rows are persisted first, so the checkpoint
+    writes them without computing the plan a second time."""
+    from pyspark import StorageLevel
+
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

@@ -6,7 +6,7 @@ from pyspark.sql import Row
 from clubhouse.operators import directory as d
 from clubhouse.reference_sql import reference_sql
 from clubhouse.tables import Tables
-from conftest import assert_same, data_dir, rows_of
+from helpers import assert_same, data_dir, rows_of
 
 CASES = {
     "member_directory": d.member_directory,
@@ -30,6 +30,10 @@ def test_directory_matches_sql(spark, name, folder):
     assert_same(CASES[name](Tables(spark, root)), root, reference_sql(name))
 
 
+def ids(df):
+    return sorted(r.member_id for r in df.collect())
+
+
 def _people(spark):
     # Made-up members for the test.
     members = spark.createDataFrame([
@@ -42,7 +46,6 @@ def _people(spark):
 
 def test_directory_like_semantics(spark):
     t = _people(spark)
-    ids = lambda df: sorted(r.member_id for r in df.collect())
     assert ids(d.member_directory(t, query="ana")) == [1]          # ASCII case folds
     assert ids(d.member_directory(t, query="élodie")) == []         # non-ASCII does not fold
     assert ids(d.member_directory(t, query="e 1_0")) == [2]         # "_" is any one character
@@ -54,7 +57,6 @@ def test_directory_like_semantics(spark):
 
 def test_browser_search_is_literal_and_spans_fields(spark):
     t = _people(spark)
-    ids = lambda df: sorted(r.member_id for r in df.collect())
     assert ids(d.search_members(t, text="maria ana@")) == [1]       # spans name and email
     assert ids(d.search_members(t, text="ÉLODIE")) == [2]           # full Unicode case folding
     assert ids(d.search_members(t, text="a%x")) == []               # '%' is an ordinary character

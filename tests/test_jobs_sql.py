@@ -5,7 +5,7 @@ import pytest
 
 from clubhouse import jobs
 from clubhouse.reference_sql import available, reference_sql
-from conftest import assert_same, data_dir
+from helpers import assert_same, data_dir
 
 NAMES = [n for n in available() if hasattr(jobs, n)]
 

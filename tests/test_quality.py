@@ -7,7 +7,7 @@ from pyspark.sql import Row
 from clubhouse.operators import quality as q
 from clubhouse.reference_sql import reference_sql
 from clubhouse.tables import Tables
-from conftest import assert_same, data_dir
+from helpers import assert_same, data_dir
 
 CASES = {
     "check_constraints": q.check_constraints,

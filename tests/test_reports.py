@@ -5,7 +5,7 @@ import pytest
 from clubhouse.operators import reports as r
 from clubhouse.reference_sql import reference_sql
 from clubhouse.tables import Tables
-from conftest import assert_same, data_dir
+from helpers import assert_same, data_dir
 
 CASES = {
     "peak_hours": r.peak_hours,

@@ -12,7 +12,7 @@ from clubhouse.reference_sql import reference_sql
 from clubhouse.sources import requests as rq
 from clubhouse.sources import tables_io as io
 from clubhouse.tables import DOMAIN_TABLES, Tables
-from conftest import assert_same, data_dir, rows_of
+from helpers import assert_same, data_dir, rows_of
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
