@@ -178,15 +178,50 @@ def _renewal_fold(plans: dict[int, tuple[str, int]], as_of: dt.date):
     return fold
 
 
+def _bucket_fold(fold):
+    """Run a per-member fold over every member of a hash bucket: one Python
+    call per bucket instead of per member; each member stays whole."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = [fold(g) for _, g in pdf.groupby("member_id", sort=False)]
+        cols = [c.split()[0] for c in RENEW_FOLD_SCHEMA.split(", ")]
+        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=cols)
+
+    return run
+
+
+def _single_renewals(one: DataFrame, t: Tables, as_of: dt.date) -> DataFrame:
+    """Members with exactly one renewal in the batch need no fold: the same
+    rules as column expressions, with the prior taken from the tables."""
+    plans = t.plans.select(F.col("plan_id").alias("_plan"), F.col("status").alias("_ps"),
+                           F.col("duration_months").alias("_dur"))
+    x = (one.withColumn("_plan", F.coalesce("plan_id", "prior_plan"))
+         .withColumn("_trainer", F.coalesce("trainer_id", "prior_trainer"))
+         .join(plans, "_plan", "left"))
+    reason = (F.when(F.col("prior_id").isNull(), "no_subscription")
+              .when(F.coalesce(F.col("_ps") != "Active", F.lit(True)), "plan")
+              .when(F.col("trainer_id").isNotNull() & ~F.col("trainer_ok"), "trainer"))
+    start = F.greatest(F.date_add("prior_end", 1), F.lit(as_of))
+    ok = reason.isNull()
+    has_prior = F.col("prior_id").isNotNull()
+    return x.select(
+        "seq", ok.alias("accepted"), reason.alias("reason"), "member_id", "prior_id",
+        F.lit(None).cast("long").alias("prior_seq"),
+        F.when(has_prior, F.col("_plan")).alias("plan_id"), F.when(has_prior, F.col("_trainer")).alias("trainer_id"),
+        F.when(ok, start).alias("start_date"), F.when(ok, add_months_capped(start, F.col("_dur"))).alias("end_date"))
+
+
 def renew_subscriptions(t: Tables, as_of: dt.date = AS_OF) -> JobResult:
     """Renew subscriptions, chaining several renewals of one member in seq
     order: each starts the day after the prior's end (or on ``as_of`` if that
     end has passed), inherits plan and trainer unless given, expires its
     prior and makes the member Active.
 
-    One member's renewals depend on each other, so they are folded in one
-    group; members are spread over tasks. The plan catalogue (a small fixed
-    table) travels with the function."""
+    Most members renew once per batch; those rows are decided with column
+    expressions. A member with several renewals is folded in order inside a
+    hash bucket of members (one Python call per bucket); buckets are spread
+    over tasks. The plan catalogue (a small fixed table) travels with the
+    function."""
     r = requests_of(t, "renew")
     plans = {int(p.plan_id): (p.status, p.duration_months)
              for p in t.plans.select("plan_id", "status", "duration_months").collect() if p.plan_id is not None}
@@ -198,7 +233,13 @@ def renew_subscriptions(t: Tables, as_of: dt.date = AS_OF) -> JobResult:
              .join(_flag(t.trainers, "trainer_id", "trainer_ok"), "trainer_id", "left")
              .withColumn("trainer_ok", F.coalesce("trainer_ok", F.lit(False)))
              .join(prior, "member_id", "left"))
-    folded = materialize(valid.groupBy("member_id").applyInPandas(_renewal_fold(plans, as_of), RENEW_FOLD_SCHEMA))
+    valid = materialize(valid.join(valid.groupBy("member_id").agg(F.count(F.lit(1)).alias("_n")), "member_id"))
+    buckets = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+    chains = (valid.filter(F.col("_n") > 1).drop("_n")
+              .groupBy(F.pmod(F.xxhash64("member_id"), F.lit(buckets)).alias("_bucket"))
+              .applyInPandas(_bucket_fold(_renewal_fold(plans, as_of)), RENEW_FOLD_SCHEMA))
+    folded = _single_renewals(valid.filter(F.col("_n") == 1).drop("_n"), t, as_of).unionByName(chains)
+    folded = materialize(folded)
     ms = max_id(t.subscriptions, "subscription_id")
     acc = global_positions(folded.filter("accepted"), ["seq"], "_rank").withColumn("subscription_id",
                                                                                    F.col("_rank") + ms)

@@ -150,25 +150,27 @@ def duplicate_open_visits(t: Tables) -> DataFrame:
 def visit_anomalies(t: Tables, as_of: dt.date = AS_OF, now: dt.datetime = NOW) -> DataFrame:
     """One row per (visit, anomaly) among unreadable times, out before in,
     visits over 12 hours, contradictory status, future dates and stale open
-    sessions."""
-    in_s = wall_seconds("check_in_date", "check_in_time")
-    out_s = wall_seconds("check_out_date", "check_out_time")
+    sessions. Each instant is computed once per row; the rules then only
+    compare columns."""
     now_s = F.lit(int((now - dt.datetime(1970, 1, 1)).total_seconds()))
-    status, out_t = F.col("status"), F.col("check_out_time")
-    is_open = (status == "Checked In") & out_t.isNull()
+    a = t.attendance.select("attendance_id", "member_id", "status", "check_in_date", "check_out_time",
+                            valid_time("check_in_time").alias("in_ok"), valid_time("check_out_time").alias("out_ok"),
+                            wall_seconds("check_in_date", "check_in_time").alias("in_s"),
+                            wall_seconds("check_out_date", "check_out_time").alias("out_s"))
+    status, out_t, in_s, out_s = F.col("status"), F.col("check_out_time"), F.col("in_s"), F.col("out_s")
     both = in_s.isNotNull() & out_s.isNotNull()
     rules = [
-        ("bad_check_in_time", ~valid_time("check_in_time")),
-        ("bad_check_out_time", out_t.isNotNull() & ~valid_time(out_t)),
+        ("bad_check_in_time", ~F.col("in_ok")),
+        ("bad_check_out_time", out_t.isNotNull() & ~F.col("out_ok")),
         ("out_before_in", both & (out_s < in_s)),
         ("over_12_hours", both & (out_s - in_s > 12 * 3600)),
         ("checked_out_without_time", (status == "Checked Out") & out_t.isNull()),
         ("checked_in_with_time", (status == "Checked In") & out_t.isNotNull()),
         ("future", F.col("check_in_date") > F.lit(as_of)),
-        ("stale_open", is_open & in_s.isNotNull() & (now_s - in_s > 12 * 3600)),
+        ("stale_open", (status == "Checked In") & out_t.isNull() & in_s.isNotNull() & (now_s - in_s > 12 * 3600)),
     ]
     flags = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in rules]))
-    return t.attendance.select("attendance_id", "member_id", F.explode(flags).alias("anomaly"))
+    return a.select("attendance_id", "member_id", F.explode(flags).alias("anomaly"))
 
 
 def subscription_overlaps(t: Tables) -> DataFrame:
