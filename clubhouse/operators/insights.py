@@ -47,12 +47,11 @@ def frequent_visitors(t: Tables, as_of: dt.date = AS_OF, days: int = 30, phi: fl
     combining moves one partial count per member and task, so the counts are
     exact (a sketch would save nothing here) and the threshold is exact."""
     recent = t.attendance.filter(F.col("check_in_date").between(F.date_sub(F.lit(as_of), days), F.lit(as_of)))
+    total = recent.count()
     per = recent.groupBy("member_id").agg(F.count(F.lit(1)).alias("n"))
-    total = recent.agg(F.count(F.lit(1)).alias("total"))
-    return (per.crossJoin(total)
-            .filter(F.col("n") >= F.lit(phi) * F.col("total"))
+    return (per.filter(F.col("n") >= F.lit(phi * total))
             .select("member_id", F.col("n").cast("double").alias("est_visits"),
-                    (F.col("n") / F.col("total")).alias("share")))
+                    (F.col("n") / F.lit(float(total) if total else float("nan"))).alias("share")))
 
 
 # --------------------------------------------------------------------------

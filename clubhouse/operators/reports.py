@@ -92,21 +92,29 @@ def day_attendance(t: Tables, as_of: dt.date = AS_OF) -> DataFrame:
 def dashboard_stats(t: Tables, as_of: dt.date = AS_OF, quiet_max: int = 15,
                     moderate_max: int = 30) -> DataFrame:
     """One row: member counts by status, people inside and the crowd label,
-    check-ins today, active trainers. Three single-pass aggregates; an empty
-    table still gives zeros."""
-    status = F.col("membership_status")
-    m = t.members.agg(F.count(F.lit(1)).alias("total_members"),
-                      F.count_if(status == "Active").alias("active_members"),
-                      F.count_if(status == "Expiring Soon").alias("expiring_soon"),
-                      F.count_if(status == "Expired").alias("expired_members"))
-    a = t.attendance.agg(F.count_if(is_open()).alias("inside_gym"),
-                         F.count_if(F.col("check_in_date") == F.lit(as_of)).alias("today_check_ins"))
-    tr = t.trainers.agg(F.count_if(F.col("status") == "Active").alias("total_trainers"))
-    return (m.crossJoin(a).crossJoin(tr)
-            .select("total_members", "active_members", "expiring_soon", "expired_members", "inside_gym",
-                    crowd_level("inside_gym", quiet_max, moderate_max).alias("crowd_level"),
-                    crowd_color("inside_gym", quiet_max, moderate_max).alias("crowd_color"),
-                    "today_check_ins", "total_trainers"))
+    check-ins today, active trainers. The three tables are tagged, stacked
+    and counted in one global aggregate (one partial row per task), so an
+    empty table still gives zeros."""
+    src = F.col("src")
+    stacked = (t.members.select(F.lit("m").alias("src"), F.col("membership_status").alias("v"),
+                                F.lit(False).alias("open_now"), F.lit(False).alias("today"))
+               .unionByName(t.attendance.select(F.lit("a").alias("src"), F.lit(None).cast("string").alias("v"),
+                                                is_open().alias("open_now"),
+                                                (F.col("check_in_date") == F.lit(as_of)).alias("today")))
+               .unionByName(t.trainers.select(F.lit("t").alias("src"), F.col("status").alias("v"),
+                                              F.lit(False).alias("open_now"), F.lit(False).alias("today"))))
+    counts = stacked.agg(
+        F.count_if(src == "m").alias("total_members"),
+        F.count_if((src == "m") & (F.col("v") == "Active")).alias("active_members"),
+        F.count_if((src == "m") & (F.col("v") == "Expiring Soon")).alias("expiring_soon"),
+        F.count_if((src == "m") & (F.col("v") == "Expired")).alias("expired_members"),
+        F.count_if((src == "a") & F.col("open_now")).alias("inside_gym"),
+        F.count_if((src == "a") & F.col("today")).alias("today_check_ins"),
+        F.count_if((src == "t") & (F.col("v") == "Active")).alias("total_trainers"))
+    return counts.select("total_members", "active_members", "expiring_soon", "expired_members", "inside_gym",
+                         crowd_level("inside_gym", quiet_max, moderate_max).alias("crowd_level"),
+                         crowd_color("inside_gym", quiet_max, moderate_max).alias("crowd_color"),
+                         "today_check_ins", "total_trainers")
 
 
 def crowd_level_history(t: Tables, quiet_max: int = 15, moderate_max: int = 30) -> DataFrame:
