@@ -101,12 +101,17 @@ def progress_history(t: Tables, member_ids: list[int] | None = None) -> DataFram
                     "recorded_date", "weight_kg", "body_fat_pct", "notes")
 
 
-def member_profiles(t: Tables, history: int = 20) -> DataFrame:
-    """A full profile per member with nested visit and progress histories.
+def member_profiles(t: Tables, history: int = 20, member_ids: list[int] | None = None) -> DataFrame:
+    """A full profile per member (or per member of ``member_ids``) with nested
+    visit and progress histories.
 
     One aggregate over visits gives the count, the date of the highest visit
     id and the status of the lowest open visit; the history arrays are built
     from the top-``history`` visits only."""
+    if member_ids is not None:
+        keep = list(member_ids)
+        t = t.with_tables(**{name: t.get(name).filter(F.col("member_id").isin(keep))
+                             for name in ("members", "subscriptions", "attendance", "progress")})
     live = (live_subscriptions(t).groupBy("member_id")
             .agg(F.min(F.struct("subscription_id", "start_date", "end_date", "status", "plan_id",
                                 "trainer_id")).alias("s"))

@@ -67,6 +67,13 @@ def _mark_later(df: DataFrame, key: str, eligible: Column, name: str) -> DataFra
             .drop(f"_first_{name}"))
 
 
+def _trainers_allowed(t: Tables, require_active: bool) -> DataFrame:
+    """Trainers a request may name: any existing one, or only Active ones
+    when ``require_active`` is set."""
+    tr = t.trainers
+    return tr.filter(F.col("status") == "Active") if require_active else tr
+
+
 def _verdict(reason: Column) -> list[Column]:
     return [(reason.isNull()).alias("accepted"), reason.alias("reason")]
 
@@ -75,7 +82,7 @@ def _verdict(reason: Column) -> list[Column]:
 # Registration and renewal
 # --------------------------------------------------------------------------
 
-def register_members(t: Tables, as_of: dt.date = AS_OF) -> JobResult:
+def register_members(t: Tables, as_of: dt.date = AS_OF, require_active_trainer: bool = False) -> JobResult:
     """Register members: an Active plan, an existing trainer when one is given,
     and a phone and email (trimmed; blank email means none) unused by members
     and by earlier requests that passed the previous checks. Accepted
@@ -84,7 +91,7 @@ def register_members(t: Tables, as_of: dt.date = AS_OF) -> JobResult:
         "phone_t": trim_unicode("phone"), "email_t": blank_to_null("email"), "full_name": trim_unicode("full_name")})
     plans = t.plans.select("plan_id", F.col("status").alias("_plan_status"), F.col("duration_months").alias("_dur"))
     r = (r.join(plans, "plan_id", "left")
-         .join(_flag(t.trainers, "trainer_id", "_trainer_ok"), "trainer_id", "left")
+         .join(_flag(_trainers_allowed(t, require_active_trainer), "trainer_id", "_trainer_ok"), "trainer_id", "left")
          .join(_flag(t.members.select(F.col("phone").alias("phone_t")), "phone_t", "_phone_taken"), "phone_t", "left")
          .join(_flag(t.members.select(F.col("email").alias("email_t")), "email_t", "_email_taken"), "email_t", "left"))
     reason = (F.when(~F.col("valid"), "invalid")
@@ -211,7 +218,7 @@ def _single_renewals(one: DataFrame, t: Tables, as_of: dt.date) -> DataFrame:
         F.when(ok, start).alias("start_date"), F.when(ok, add_months_capped(start, F.col("_dur"))).alias("end_date"))
 
 
-def renew_subscriptions(t: Tables, as_of: dt.date = AS_OF) -> JobResult:
+def renew_subscriptions(t: Tables, as_of: dt.date = AS_OF, require_active_trainer: bool = False) -> JobResult:
     """Renew subscriptions, chaining several renewals of one member in seq
     order: each starts the day after the prior's end (or on ``as_of`` if that
     end has passed), inherits plan and trainer unless given, expires its
@@ -230,7 +237,7 @@ def renew_subscriptions(t: Tables, as_of: dt.date = AS_OF) -> JobResult:
         F.col("trainer_id").alias("prior_trainer"), F.col("start_date").alias("prior_start"),
         F.col("end_date").alias("prior_end"))
     valid = (r.filter("valid").select("seq", "member_id", "plan_id", "trainer_id")
-             .join(_flag(t.trainers, "trainer_id", "trainer_ok"), "trainer_id", "left")
+             .join(_flag(_trainers_allowed(t, require_active_trainer), "trainer_id", "trainer_ok"), "trainer_id", "left")
              .withColumn("trainer_ok", F.coalesce("trainer_ok", F.lit(False)))
              .join(prior, "member_id", "left"))
     valid = materialize(valid.join(valid.groupBy("member_id").agg(F.count(F.lit(1)).alias("_n")), "member_id"))
