@@ -33,6 +33,8 @@ def requests_of(t: Tables, kind: str) -> DataFrame:
     """The parsed requests of one kind, materialised once: every verdict and
     table the job derives reads them, and a short plan keeps the optimizer
     from re-deriving the parse rules in each branch."""
+    if t.parsed_requests is not None:
+        return t.parsed_requests.filter(F.col("kind") == kind)
     return materialize(parse_requests(t.change_requests.filter(F.col("kind") == kind)))
 
 

@@ -68,11 +68,14 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, fmt: str = "parquet",
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, parsed_requests: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        # Change requests already parsed by a caller that runs several
+        # request jobs over the same feed; None means parse on demand.
+        self.parsed_requests = parsed_requests
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
@@ -81,7 +84,11 @@ class Tables:
     def with_tables(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
         merged.update({k: conform(v, k) for k, v in frames.items()})
-        return Tables(self.spark, self.root, self.fmt, merged)
+        parsed = None if "change_requests" in frames else self.parsed_requests
+        return Tables(self.spark, self.root, self.fmt, merged, parsed)
+
+    def with_parsed_requests(self, parsed: DataFrame) -> "Tables":
+        return Tables(self.spark, self.root, self.fmt, dict(self._frames), parsed)
 
     def path(self, name: str) -> str:
         suffix = "" if self.fmt != "parquet" else ".parquet"
