@@ -148,10 +148,14 @@ def sweep_backfill(t: Tables, work_dir: str, start: dt.date = dt.date(2026, 8, 1
         folder = f"{work_dir}/as_of={day.isoformat()}"
         if not _done(spark, f"{folder}/verdicts"):
             res = expiry_sweep(cur, day)
-            res = JobResult(res.verdicts.withColumn("as_of", F.lit(day)), res.tables)
-            commit(res, folder)
-        cur = cur.with_tables(**{n: spark.read.parquet(f"{folder}/{n}")
-                                 for n in ("subscriptions", "members", "alerts")})
+            verdicts = res.verdicts.withColumn("as_of", F.lit(day))
+            # A day without transitions leaves every table as it was: only its
+            # (empty) verdicts are written, and the next day reads on.
+            changed = res.tables if verdicts.limit(1).count() else {}
+            commit(JobResult(verdicts, changed), folder)
+        if _done(spark, f"{folder}/subscriptions"):
+            cur = cur.with_tables(**{n: spark.read.parquet(f"{folder}/{n}")
+                                     for n in ("subscriptions", "members", "alerts")})
         written.append(f"{folder}/verdicts")
         day += dt.timedelta(days=1)
     out = spark.read.parquet(*written) if written else None

@@ -67,7 +67,8 @@ def write_snapshot(t: Tables, out_dir: str) -> DataFrame:
             df = df.withColumn(SNAPSHOT_PARTITION, F.date_format("check_in_date", "yyyy-MM"))
             writer = df.repartition(SNAPSHOT_PARTITION).write.mode("errorifexists").partitionBy(SNAPSHOT_PARTITION)
         writer.parquet(f"{out_dir}/{name}")
-    counts = [(name, read_snapshot(spark, out_dir).get(name).count()) for name in DOMAIN_TABLES]
+    written = read_snapshot(spark, out_dir)
+    counts = [(name, written.get(name).count()) for name in DOMAIN_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
