@@ -117,3 +117,75 @@ def test_check_in_matches_sequential_rules(odd):
             inside.add(r.member_id)
     got = {r.seq: r.reason for r in fd.check_in(t).verdicts.collect()}
     assert got == expect
+
+
+def test_renewals_match_sequential_rules(odd):
+    import datetime as dt
+
+    t, parsed = odd
+    as_of = dt.date(2026, 8, 13)
+    plans = {p.plan_id: (p.status, p.duration_months) for p in t.plans.collect()}
+    trainers = {r.trainer_id for r in t.trainers.collect()}
+    latest = {}
+    subs = t.subscriptions.collect()
+    for s in subs:
+        key = (s.start_date, s.subscription_id)
+        if s.member_id not in latest or key > latest[s.member_id][0]:
+            latest[s.member_id] = (key, s.plan_id, s.trainer_id, s.end_date)
+    next_id = max(s.subscription_id for s in subs)
+
+    def add_months(d, n):
+        m = d.month - 1 + n
+        return dt.date(d.year + m // 12, m % 12 + 1, min(d.day, 28))
+
+    expect = {}
+    for r in (r for r in parsed if r.kind == "renew"):
+        if not r.valid:
+            expect[r.seq] = ("invalid", None, None, None, None)
+            continue
+        prior = latest.get(r.member_id)
+        if prior is None:
+            expect[r.seq] = ("no_subscription", None, None, None, None)
+            continue
+        plan = r.plan_id if r.plan_id is not None else prior[1]
+        if plans.get(plan, (None, None))[0] != "Active":
+            expect[r.seq] = ("plan", prior[0][1], None, None, None)
+            continue
+        if r.trainer_id is not None and r.trainer_id not in trainers:
+            expect[r.seq] = ("trainer", prior[0][1], None, None, None)
+            continue
+        start = max(prior[3] + dt.timedelta(days=1), as_of)
+        end = add_months(start, plans[plan][1])
+        next_id += 1
+        expect[r.seq] = (None, prior[0][1], next_id, start, end)
+        if (start, next_id) > prior[0]:
+            latest[r.member_id] = ((start, next_id), plan, r.trainer_id if r.trainer_id is not None else prior[2], end)
+    got = {r.seq: (r.reason, r.prior_subscription_id, r.subscription_id, r.start_date, r.end_date)
+           for r in fd.renew_subscriptions(t, as_of).verdicts.collect()}
+    assert got == expect
+
+
+def test_check_out_matches_sequential_rules(odd):
+    t, parsed = odd
+    visits = t.attendance.collect()
+    checked_in = {a.attendance_id for a in visits if a.status == "Checked In"}
+    open_by_member = {}
+    for a in visits:
+        if a.status == "Checked In" and a.check_out_time is None:
+            open_by_member.setdefault(a.member_id, set()).add(a.attendance_id)
+    closed, expect = set(), set()
+    for r in (r for r in parsed if r.kind == "check_out"):
+        if not r.valid:
+            expect.add((r.seq, False, "invalid", None))
+            continue
+        if r.attendance_id is not None:
+            targets = {r.attendance_id} & checked_in - closed
+        else:
+            targets = open_by_member.get(r.member_id, set()) - closed
+        if not targets:
+            expect.add((r.seq, False, "no_match", None))
+        for a in targets:
+            expect.add((r.seq, True, None, a))
+        closed |= targets
+    got = {(r.seq, r.accepted, r.reason, r.attendance_id) for r in fd.check_out(t).verdicts.collect()}
+    assert got == expect
