@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clubhouse.session import materialize
+
 _SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -34,3 +36,28 @@ def global_positions(df: DataFrame, order: list[Column | str], name: str = "posi
     return (tagged.join(F.broadcast(offsets), "_pid")
             .withColumn(name, (start_col + F.col("_off") + F.col("_local") + 1).cast("bigint"))
             .drop("_mid", "_pid", "_local", "_off"))
+
+
+def grouped_positions(df: DataFrame, group: str, order: list[Column | str], name: str = "position",
+                      partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1, 2, 3, ... within each ``group`` value following
+    ``order`` (a total order within the group), without putting a group in
+    one task: rows are range-partitioned on (group, order), so a very large
+    group spreads over several partitions; each row's place in its partition
+    plus the group's row count in earlier partitions gives its position.
+    The counts table holds one row per (partition, group) present. The
+    numbered rows are materialised once, so the counts and the rows they are
+    joined back to see the same numbering."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = [F.col(group)] + [F.col(c) if isinstance(c, str) else c for c in order]
+    ranked = materialize(df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+                         .withColumn("_mid", F.monotonically_increasing_id())
+                         .withColumn("_pid", F.shiftright("_mid", _SHIFT)))
+    firsts = ranked.groupBy("_pid", group).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = firsts.select("_pid", group, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    offsets = offsets.withColumnRenamed("_pid", "_opid").withColumnRenamed(group, "_ogroup")
+    joined = ranked.join(offsets, (F.col("_pid") == F.col("_opid")) & F.col(group).eqNullSafe(F.col("_ogroup")))
+    return (joined.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("bigint"))
+            .drop("_mid", "_pid", "_first", "_off", "_opid", "_ogroup"))

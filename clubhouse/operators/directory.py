@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clubhouse.defaults import AS_OF
 from clubhouse.functions import ascii_lower
-from clubhouse.functions.ranking import global_positions
+from clubhouse.functions.ranking import global_positions, grouped_positions
 from clubhouse.operators.reports import live_subscriptions
 from clubhouse.tables import Tables
 
@@ -92,13 +92,15 @@ def visit_history(t: Tables, n: int = 20) -> DataFrame:
 
 
 def progress_history(t: Tables, member_ids: list[int] | None = None) -> DataFrame:
-    """Every progress log of the chosen members, latest date first."""
+    """Every progress log of the chosen members, latest date first. Positions
+    come from range partitioning on (member, date, id), so a member with a
+    very long history is spread over several tasks instead of one window."""
     p = t.progress
     if member_ids is not None:
         p = p.filter(F.col("member_id").isin(list(member_ids)))
-    w = Window.partitionBy("member_id").orderBy(F.desc("recorded_date"), F.desc("progress_id"))
-    return p.select("member_id", "progress_id", F.row_number().over(w).cast("int").alias("position"),
-                    "recorded_date", "weight_kg", "body_fat_pct", "notes")
+    ranked = grouped_positions(p, "member_id", [F.desc("recorded_date"), F.desc("progress_id")])
+    return ranked.select("member_id", "progress_id", F.col("position").cast("int").alias("position"),
+                         "recorded_date", "weight_kg", "body_fat_pct", "notes")
 
 
 def member_profiles(t: Tables, history: int = 20, member_ids: list[int] | None = None) -> DataFrame:

@@ -43,3 +43,18 @@ def test_profile_filter_matches_full_profiles(spark):
     some = sorted(rows_of(directory.member_profiles(t, member_ids=ids)), key=str)
     full = sorted((r for r in rows_of(directory.member_profiles(t)) if r[0] in ids), key=str)
     assert some == full and len(some) == 2
+
+
+def test_grouped_positions_match_a_window(spark):
+    from pyspark.sql import Window
+
+    from clubhouse.functions.ranking import grouped_positions
+
+    t = Tables(spark, data_dir("odd"))
+    order = [F.desc("check_in_date"), F.desc("attendance_id")]
+    w = Window.partitionBy("member_id").orderBy(*order)
+    want = {r.attendance_id: r.p for r in t.attendance.select("attendance_id", F.row_number().over(w).alias("p")).collect()}
+    for parts in (1, 5, 13):
+        got = {r.attendance_id: r.p for r in grouped_positions(t.attendance, "member_id", order, "p", parts)
+               .select("attendance_id", "p").collect()}
+        assert got == want, parts
