@@ -249,18 +249,47 @@ def delete_entities(t: Tables, targets: DataFrame) -> JobResult:
     return JobResult(verdicts, {k: conform(v, k) for k, v in tables.items()})
 
 
-def membership_spells(t: Tables) -> DataFrame:
+def membership_spells(t: Tables, partitions: int | None = None) -> DataFrame:
     """Merge each member's non-cancelled subscriptions into continuous spells:
     a subscription starting at most one day after the latest end seen so far
-    extends the spell, otherwise it opens a new one."""
+    extends the spell, otherwise it opens a new one.
+
+    Subscriptions are range-partitioned on (member, start, id), so a member
+    with a very long history spreads over several partitions. Inside a
+    partition a running maximum and a running count of new spells follow the
+    rows in order; what earlier partitions contribute (their latest end and
+    their number of spells, per member) comes from one small row per
+    (partition, member)."""
+    spark = t.spark
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     s = (t.subscriptions.filter((F.col("status") != "Cancelled") & (F.col("start_date") <= F.col("end_date")))
          .select("member_id", "subscription_id", "start_date", "end_date"))
-    w = Window.partitionBy("member_id").orderBy("start_date", "subscription_id")
-    prev_end = F.max("end_date").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    s = s.withColumn("_new", F.when(prev_end.isNull() | (F.col("start_date") > F.date_add(prev_end, 1)), 1)
-                     .otherwise(0))
-    s = s.withColumn("_spell", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (s.groupBy("member_id", "_spell")
+    keys = [F.col("member_id"), F.col("start_date"), F.col("subscription_id")]
+    rows = materialize(s.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                       .withColumn("_mid", F.monotonically_increasing_id())
+                       .withColumn("_pid", F.shiftright("_mid", 33)))
+    local = Window.partitionBy("_pid", "member_id").orderBy("_mid")
+    earlier = Window.partitionBy("member_id").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+
+    def carry(df, cols):
+        renamed = df.withColumnRenamed("_pid", "_cpid").withColumnRenamed("member_id", "_cmember")
+        cond = (F.col("_pid") == F.col("_cpid")) & F.col("member_id").eqNullSafe(F.col("_cmember"))
+        return cond, renamed.select("_cpid", "_cmember", *cols)
+
+    ends = rows.groupBy("_pid", "member_id").agg(F.max("end_date").alias("_pmax"))
+    ends = ends.select("_pid", "member_id", F.max("_pmax").over(earlier).alias("_carry_end"))
+    cond, right = carry(ends, ["_carry_end"])
+    x = rows.join(right, cond).drop("_cpid", "_cmember")
+    prev_end = F.greatest(F.max("end_date").over(local.rowsBetween(Window.unboundedPreceding, -1)), F.col("_carry_end"))
+    x = materialize(x.withColumn("_new", F.when(prev_end.isNull() | (F.col("start_date") > F.date_add(prev_end, 1)), 1)
+                                 .otherwise(0)))
+    spells = x.groupBy("_pid", "member_id").agg(F.sum("_new").alias("_pnew"))
+    spells = spells.select("_pid", "member_id", F.coalesce(F.sum("_pnew").over(earlier), F.lit(0)).alias("_carry_new"))
+    cond, right = carry(spells, ["_carry_new"])
+    x = x.join(right, cond).drop("_cpid", "_cmember")
+    x = x.withColumn("_spell", F.col("_carry_new") + F.sum("_new").over(
+        local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (x.groupBy("member_id", "_spell")
             .agg(F.min("start_date").alias("spell_start"), F.max("end_date").alias("spell_end"),
                  F.count(F.lit(1)).alias("subscriptions"))
             .select("member_id", "spell_start", "spell_end", "subscriptions",

@@ -95,3 +95,9 @@ def test_spells_match_brute_force(spark):
         expect.add((m, *cur))
     got = {(r.member_id, r.spell_start, r.spell_end, r.subscriptions) for r in L.membership_spells(t).collect()}
     assert got == expect
+
+
+def test_spells_do_not_depend_on_partitions(spark):
+    t = Tables(spark, data_dir("odd"))
+    results = [sorted(tuple(r) for r in L.membership_spells(t, parts).collect()) for parts in (1, 3, 11)]
+    assert results[0] == results[1] == results[2]
