@@ -26,7 +26,10 @@ def global_positions(df: DataFrame, order: list[Column | str], name: str = "posi
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    # Materialised once: the partition sizes and the rows they are joined back
+    # to must come from the same range bounds, and the bounds come from a
+    # sample that two separate evaluations could draw differently.
+    tagged = materialize(ranged.withColumn("_mid", F.monotonically_increasing_id()))
     tagged = (tagged.withColumn("_pid", F.shiftright("_mid", _SHIFT))
               .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid"), _SHIFT)))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
