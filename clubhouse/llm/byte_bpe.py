@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clubhouse.llm.pieces import PieceEncoder, small_batches
+from clubhouse.llm.pieces import PieceEncoder, flat, small_batches
 
 #: How the texts of the 50k byte-level vocabularies are cut before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -139,7 +139,7 @@ def encode(text: Column, ranks: dict[bytes, int], split_pattern: str = SPLIT_PAT
         pieces_of = regex.compile(split_pattern).findall
         encoder = PieceEncoder(ByteBpe(ranks))
         for texts in batches:
-            parts = [encoder([pieces_of(t) for t in group]) for group in small_batches(texts)] or [(np.zeros(0, np.int32),) * 2]
+            parts = [encoder(*flat([pieces_of(t) for t in group])) for group in small_batches(texts)] or [(np.zeros(0, np.int32),) * 2]
             sizes = np.concatenate([p[1] for p in parts])
             yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
                                            pa.array(np.concatenate([p[0] for p in parts]), pa.int32()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +31,16 @@ class PieceEncoder:
         self.sizes = np.concatenate([self.sizes, sizes])
         self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
 
-    def __call__(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in a row, and the number of ids of each text."""
+    def __call__(self, pieces: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some texts in a row, and the number of ids of each text. The
+        texts are given as all their pieces in a row and the number of pieces of each."""
         if len(self.row) > self.limit:
             self._forget()
-        met = set().union(*texts)
-        if new := [p for p in met if p not in self.row]:
+        found = pieces.dictionary_encode()
+        distinct = found.dictionary.to_pylist()
+        if new := [p for p in distinct if p not in self.row]:
             self._learn(new)
-        counts = np.fromiter(map(len, texts), np.int64, len(texts))
-        rows = np.fromiter((self.row[p] for t in texts for p in t), np.int64, int(counts.sum()))
+        rows = np.fromiter(map(self.row.__getitem__, distinct), np.int64, len(distinct))[found.indices.to_numpy()]
         sizes = self.sizes[rows]
         ends = np.cumsum(sizes)
         places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[rows] - (ends - sizes), sizes)
@@ -46,6 +48,11 @@ class PieceEncoder:
         return self.ids[places], np.diff(before)
 
 
+def flat(texts: list[list[str]]) -> tuple[pa.Array, np.ndarray]:
+    """Lists of pieces as ``PieceEncoder`` takes them."""
+    return pa.array(list(chain.from_iterable(texts)), pa.string()), np.fromiter(map(len, texts), np.int64, len(texts))
+
+
 def small_batches(texts: pa.Array, chars: int = 2_000_000) -> Iterator[list[str]]:
     """The texts of a column in lists of about ``chars`` characters, null as empty."""
     group, held = [], 0

@@ -8,28 +8,32 @@ own, because upper bits vary far less than lower ones.
 A token table is a folder of Parquet files. One row, a *chunk*, holds whole
 documents: their ids and lengths, the compressed planes one after another
 (``data``), and an index of them (``blocks``: for every block, the length of
-each of its planes). ``part`` and ``chunk`` give the order of the rows. Spark
+each of its planes). ``part`` numbers the tasks that wrote the table, in document
+order, and ``before`` counts the ids that the task wrote before this row. Spark
 commits the files, so a lost or repeated task leaves no partial data, and a
 reader needs neither a shuffle nor the other chunks.
 """
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clubhouse.llm.pieces import PieceEncoder, small_batches
+from clubhouse.llm.pieces import PieceEncoder, flat, small_batches
 
 #: Ids in a block, a multiple of eight.
 BLOCK_IDS = 1 << 16
-SCHEMA = "part int, chunk long, doc_ids array<long>, sizes array<long>, blocks array<array<int>>, data binary"
-_ARROW = pa.schema([("part", pa.int32()), ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
+SCHEMA = "part int, before long, doc_ids array<long>, sizes array<long>, blocks array<array<int>>, data binary"
+_ARROW = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
                     ("blocks", pa.list_(pa.list_(pa.int32()))), ("data", pa.binary())])
 
 
@@ -67,7 +71,7 @@ def write_tokens(docs: DataFrame, path: str, encoder: Callable[[], Callable[[lis
     empty. Null ids come first; rows that repeat an id are all written. An
     empty table gives an empty token table."""
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, number = encoder(), 0
+        encode, before = encoder(), 0
         for batch in batches:
             at = 0
             for texts in small_batches(batch.column("text")):
@@ -75,9 +79,9 @@ def write_tokens(docs: DataFrame, path: str, encoder: Callable[[], Callable[[lis
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 index, data = pack(ids)
                 yield pa.RecordBatch.from_pylist([{
-                    "part": batch.column("part")[at].as_py(), "chunk": number, "doc_ids": batch.column("doc_id")[at:at + len(texts)].to_pylist(),
+                    "part": batch.column("part")[at].as_py(), "before": before, "doc_ids": batch.column("doc_id")[at:at + len(texts)].to_pylist(),
                     "sizes": (sizes + 1).tolist(), "blocks": index, "data": data}], _ARROW)
-                at, number = at + len(texts), number + 1
+                at, before = at + len(texts), before + len(ids)
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tie = F.xxhash64("text")
@@ -90,46 +94,71 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     in the whole table) and ``ids``, end id included."""
     table = spark.read.schema(SCHEMA).parquet(path)
     held = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
-    index = table.select("part", "chunk", held.alias("n"))
-    parts = index.groupBy("part").agg(F.sum("n").alias("n"))
-    before = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    part_start = parts.select("part", before(Window.orderBy("part")).alias("part_start"))
-    starts = (index.select("part", "chunk", before(Window.partitionBy("part").orderBy("chunk")).alias("chunk_start"))
-              .join(part_start, "part").select("part", "chunk", (F.col("part_start") + F.col("chunk_start")).alias("first")))
+    parts = table.select("part", held.alias("n")).groupBy("part").agg(F.sum("n").alias("n"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each task that wrote the table.
+    starts = F.broadcast(parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first")))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                doc_ids, sizes, blocks, data = (batch.column(c)[row].as_py() for c in ("doc_ids", "sizes", "blocks", "data"))
+                part, before, doc_ids, sizes, blocks, data = (batch.column(c)[row].as_py() for c in batch.schema.names)
                 ends = np.cumsum(np.array([0, *sizes], np.int64))
                 ids = unpack(blocks, data, int(ends[-1]))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([batch.column("part")[row].as_py()] * len(sizes), pa.int32()),
-                    pa.array([batch.column("chunk")[row].as_py()] * len(sizes), pa.int64()), pa.array(doc_ids, pa.int64()), pa.array(ends[:-1]),
+                    pa.array(np.full(len(sizes), part, np.int32)), pa.array(doc_ids, pa.int64()), pa.array(before + ends[:-1]),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))],
-                    ["part", "chunk", "doc_id", "offset", "ids"])
+                    ["part", "doc_id", "offset", "ids"])
 
-    read = table.mapInArrow(documents, "part int, chunk long, doc_id long, offset long, ids array<int>")
-    return read.join(starts, ["part", "chunk"]).select("doc_id", (F.col("first") + F.col("offset")).alias("start"), "ids")
+    read = table.mapInArrow(documents, "part int, doc_id long, offset long, ids array<int>")
+    return read.join(starts, "part").select("doc_id", (F.col("first") + F.col("offset")).alias("start"), "ids")
 
 
 def word_tokenizer(definition: str) -> Callable[[], Callable[[list[str]], tuple[np.ndarray, np.ndarray]]]:
     """An encoder for ``write_tokens`` from the JSON text of a tokenizer that drops
-    white space, as the ``tokenizers`` library encodes without adding special
-    tokens. No token of it crosses a space or line end, so texts are cut there
-    and every distinct word is encoded once a task."""
+    white space and marks word ends, as the ``tokenizers`` library encodes without
+    adding special tokens. No token crosses a space or line end, so texts are cut
+    there and a task encodes every distinct word once. Words of letters alone go
+    to the library many at a time, and the end marks tell their ids apart."""
     def make() -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the executor's cores have tasks of their own
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition)
-
-        def words(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            found = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            return np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum())), sizes
-
-        encoder = PieceEncoder(words)
-        return lambda texts: encoder([t.replace("\n", " ").split(" ") for t in texts])
+        vocabulary = tokenizer.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+        def encoded(pieces: list[str]) -> list[np.ndarray]:
+            found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+            return [np.array(e.ids, np.int32) for e in found]
+
+        def atoms(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            plain = [p.isalpha() and p.lower().isalpha() and is_normalized("NFC", p) for p in pieces]
+            order = sorted(range(len(pieces)), key=plain.__getitem__)
+            split = len(pieces) - sum(plain)
+            single = encoded([pieces[i] for i in order[:split]])
+            several = encoded([" ".join(pieces[i] for i in order[at:at + 1000]) for at in range(split, len(order), 1000)])
+            word_ids = np.concatenate([np.zeros(0, np.int32), *several])
+            word_sizes = np.diff(np.flatnonzero(ends_word[word_ids]), prepend=-1)
+            ids, sizes = np.concatenate([*single, word_ids]), np.concatenate([np.fromiter(map(len, single), np.int64, split), word_sizes])
+            starts, back = np.cumsum(sizes) - sizes, np.argsort(order)
+            places = np.arange(len(ids)) + np.repeat(starts[back] - (np.cumsum(sizes[back]) - sizes[back]), sizes[back])
+            return ids[places], sizes[back]
+
+        def parts(piece: str) -> list[str]:
+            """A word and its comma or full stop; ASCII words in lower case, as the tokenizer has them."""
+            word, mark = (piece[:-1], piece[-1]) if piece[-1:] in (",", ".") and piece[-2:-1].isalpha() else (piece, "")
+            return [word.lower() if word.isascii() and word.isalpha() else word, mark]
+
+        inner = PieceEncoder(atoms)
+        outer = PieceEncoder(lambda pieces: inner(*flat([parts(p) for p in pieces])))
+
+        def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+            return outer(words.flatten(), pc.list_value_length(words).to_numpy())
+
+        return encode
 
     return make
 
