@@ -89,7 +89,8 @@ def dedup_lines(docs: DataFrame, batches: int = 4, min_chars: int = 10) -> DataF
     each repeated line stays in the smallest id that has it. Documents keep
     their columns; the text loses its repeated lines, and ``n_lines`` and
     ``n_dropped`` are added. An empty table gives an empty result."""
-    cuts = sorted(set(docs.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01)))
+    shares = [i / batches for i in range(1, batches)] or [1.0]
+    cuts = sorted(set(docs.agg(F.percentile_approx("doc_id", shares, 1000)).first()[0] or []))
     runs = LineRuns(docs.sparkSession)
     done = []
     for low, high in zip([None, *cuts], [*cuts, None]):

@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -114,49 +115,53 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return read.join(starts, "part").select("doc_id", (F.col("first") + F.col("offset")).alias("start"), "ids")
 
 
+@cache
+def _words(definition: str) -> PieceEncoder:
+    """The ids of single words. A Python worker keeps them from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the executor's cores have tasks of their own
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    vocabulary = tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def encoded(pieces: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def words(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        plain = [p.isalpha() and p.lower().isalpha() and is_normalized("NFC", p) for p in pieces]
+        order = sorted(range(len(pieces)), key=plain.__getitem__)
+        split = len(pieces) - sum(plain)
+        single = encoded([pieces[i] for i in order[:split]])
+        several = encoded([" ".join(pieces[i] for i in order[at:at + 1000]) for at in range(split, len(order), 1000)])
+        word_ids = np.concatenate([np.zeros(0, np.int32), *several])
+        word_sizes = np.diff(np.flatnonzero(ends_word[word_ids]), prepend=-1)
+        ids, sizes = np.concatenate([*single, word_ids]), np.concatenate([np.fromiter(map(len, single), np.int64, split), word_sizes])
+        starts, back = np.cumsum(sizes) - sizes, np.argsort(order)
+        places = np.arange(len(ids)) + np.repeat(starts[back] - (np.cumsum(sizes[back]) - sizes[back]), sizes[back])
+        return ids[places], sizes[back]
+
+    return PieceEncoder(words)
+
+
 def word_tokenizer(definition: str) -> Callable[[], Callable[[list[str]], tuple[np.ndarray, np.ndarray]]]:
     """An encoder for ``write_tokens`` from the JSON text of a tokenizer that drops
     white space and marks word ends, as the ``tokenizers`` library encodes without
     adding special tokens. No token crosses a space or line end, so texts are cut
-    there and a task encodes every distinct word once. Words of letters alone go
-    to the library many at a time, and the end marks tell their ids apart."""
+    there and every distinct word is encoded once. Words of letters alone go to
+    the library many at a time, and the end marks tell their ids apart."""
+    def parts(piece: str) -> list[str]:
+        """A word and its comma or full stop; ASCII words in lower case, as the tokenizer has them."""
+        word, mark = (piece[:-1], piece[-1]) if piece[-1:] in (",", ".") and piece[-2:-1].isalpha() else (piece, "")
+        return [word.lower() if word.isascii() and word.isalpha() else word, mark]
+
     def make() -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the executor's cores have tasks of their own
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
-        vocabulary = tokenizer.get_vocab()
-        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-        def encoded(pieces: list[str]) -> list[np.ndarray]:
-            found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-            return [np.array(e.ids, np.int32) for e in found]
-
-        def atoms(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            plain = [p.isalpha() and p.lower().isalpha() and is_normalized("NFC", p) for p in pieces]
-            order = sorted(range(len(pieces)), key=plain.__getitem__)
-            split = len(pieces) - sum(plain)
-            single = encoded([pieces[i] for i in order[:split]])
-            several = encoded([" ".join(pieces[i] for i in order[at:at + 1000]) for at in range(split, len(order), 1000)])
-            word_ids = np.concatenate([np.zeros(0, np.int32), *several])
-            word_sizes = np.diff(np.flatnonzero(ends_word[word_ids]), prepend=-1)
-            ids, sizes = np.concatenate([*single, word_ids]), np.concatenate([np.fromiter(map(len, single), np.int64, split), word_sizes])
-            starts, back = np.cumsum(sizes) - sizes, np.argsort(order)
-            places = np.arange(len(ids)) + np.repeat(starts[back] - (np.cumsum(sizes[back]) - sizes[back]), sizes[back])
-            return ids[places], sizes[back]
-
-        def parts(piece: str) -> list[str]:
-            """A word and its comma or full stop; ASCII words in lower case, as the tokenizer has them."""
-            word, mark = (piece[:-1], piece[-1]) if piece[-1:] in (",", ".") and piece[-2:-1].isalpha() else (piece, "")
-            return [word.lower() if word.isascii() and word.isalpha() else word, mark]
-
-        inner = PieceEncoder(atoms)
-        outer = PieceEncoder(lambda pieces: inner(*flat([parts(p) for p in pieces])))
+        pieces = PieceEncoder(lambda new: _words(definition)(*flat([parts(p) for p in new])), limit=500_000)
 
         def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
-            return outer(words.flatten(), pc.list_value_length(words).to_numpy())
+            split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+            return pieces(split.flatten(), pc.list_value_length(split).to_numpy())
 
         return encode
 
