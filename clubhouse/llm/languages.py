@@ -104,7 +104,7 @@ class LanguageModel:
                             out[at + row] = result(share)
                 yield pa.array(out, kind)
 
-        return of(text)
+        return of.asNondeterministic()(text)  # else a filter on the result would compute it a second time
 
 
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
