@@ -14,5 +14,6 @@ def round_ratio(num, den, decimals: int = 0) -> Column:
     den = F.col(den) if isinstance(den, str) else den
     scale = 10 ** decimals
     n = num.cast("decimal(38,0)") * F.lit(scale)
-    q = F.floor((F.abs(n) * 2 + den) / (den * 2))
+    # Integral division: an ordinary quotient would itself be rounded first, up to a half at times.
+    q = F.call_function("div", F.abs(n) * 2 + den, F.nullif(den * 2, F.lit(0)))
     return F.when(den != 0, (F.signum(n) * q / F.lit(scale)).cast("double"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubhouse.operators import directory, front_desk, insights, lifecycle, quality, reports
+from clubhouse.operators import business, directory, front_desk, insights, lifecycle, quality, reports
 from clubhouse.plans import database
 from clubhouse.session import fresh_dir
 from clubhouse.sources import requests, tables_io
@@ -15,6 +15,18 @@ from clubhouse.streaming import door
 from clubhouse.tables import Tables
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return business.cohort_retention(_t(spark, root))
+
+
+def plan_revenue_estimate(spark: SparkSession, root: str) -> DataFrame:
+    return business.plan_revenue_estimate(_t(spark, root))
+
+
+def trainer_utilization(spark: SparkSession, root: str) -> DataFrame:
+    return business.trainer_utilization(_t(spark, root))
+
+
 def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 

@@ -40,7 +40,7 @@ def _earliest_other(rows: DataFrame, key: str, owner: str, order: str, alive: Co
 
 
 def first_claims(cands: DataFrame, keys: list[str], owner: str, order: str = "seq",
-                 static_conflict: dict[str, Column] | None = None, max_rounds: int = 1000) -> DataFrame:
+                 static_conflict: dict[str, Column] | None = None) -> DataFrame:
     """Add ``claim_ok`` (bool) and ``claim_key`` (the first key that conflicts,
     for refused rows) to ``cands``.
 
@@ -54,10 +54,8 @@ def first_claims(cands: DataFrame, keys: list[str], owner: str, order: str = "se
     for k, c in static_conflict.items():
         rows = rows.withColumn(f"_static_{k}", F.coalesce(c, F.lit(False)))
     rows = materialize(rows)
-    for _ in range(max_rounds):
-        und = F.col("_st") == UNDECIDED
-        if rows.filter(und).limit(1).count() == 0:
-            break
+    und = F.col("_st") == UNDECIDED
+    while rows.filter(und).limit(1).count():
         cur = rows
         for k in keys:
             a = _earliest_other(rows, k, owner, order, F.col("_st") != REJECTED, f"a_{k}")
@@ -82,8 +80,6 @@ def first_claims(cands: DataFrame, keys: list[str], owner: str, order: str = "se
         why = why.when(clear_all, F.lit(None).cast("string"))
         rows = materialize(cur.select(*[F.col(c) for c in rows.columns if c not in ("_st", "_why")],
                           decision.alias("_st"), why.alias("_why")))
-    else:
-        raise RuntimeError("claims did not settle")
     drop = [c for c in rows.columns if c.startswith("_static_")]
     return (rows.withColumn("claim_ok", F.col("_st") == ACCEPTED).withColumnRenamed("_why", "claim_key")
             .drop("_st", *drop))

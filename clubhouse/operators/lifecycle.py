@@ -240,8 +240,8 @@ def delete_entities(t: Tables, targets: DataFrame) -> JobResult:
     tables = {
         "members": t.members.join(members_del, "member_id", "left_anti"),
         "subscriptions": conform(new_subs, "subscriptions"),
-        "attendance": t.attendance.join(att_del, "attendance_id", "left_anti"),
-        "progress": t.progress.join(prog_del, "progress_id", "left_anti"),
+        "attendance": t.attendance.join(members_del, "member_id", "left_anti"),
+        "progress": t.progress.join(members_del, "member_id", "left_anti"),
         "alerts": t.alerts.join(alerts_del, "alert_id", "left_anti"),
         "trainers": t.trainers.join(trainers_del, "trainer_id", "left_anti"),
         "plans": t.plans.join(plans_del, "plan_id", "left_anti"),

@@ -18,8 +18,8 @@ from clubhouse.defaults import (
     ALERT_TYPES, AS_OF, GENDERS, LIVE_SUBSCRIPTION, MEMBER_STATUSES, NOW, PLAN_STATUSES, ROLES,
     SUBSCRIPTION_STATUSES, TRAINER_STATUSES, VISIT_STATUSES,
 )
+from clubhouse.functions.components import connected_components
 from clubhouse.functions import trim_unicode, valid_time, wall_seconds
-from clubhouse.session import materialize
 from clubhouse.tables import DOMAIN_TABLES, KEYS, Tables
 
 # Required columns per table (the key column aside).
@@ -276,28 +276,12 @@ def identity_keys(t: Tables) -> DataFrame:
     return t.members.select("member_id", F.explode(F.array_compact(keys)).alias("key"))
 
 
-def resolve_member_identities(t: Tables, max_rounds: int = 64) -> DataFrame:
-    """Members linked through shared phone or email keys, transitively.
-
-    Label propagation on the member-key graph: every member starts as its own
-    label; each round a key takes the smallest label among its members and
-    each member the smallest label among its keys. Rounds stop when nothing
-    changes (the longest chain of links bounds their number); lineage is cut
-    with a reliable checkpoint each round."""
-    edges = materialize(identity_keys(t).distinct())
-    labels = edges.select("member_id").distinct().withColumn("label", F.col("member_id"))
-    for _ in range(max_rounds):
-        key_label = (edges.join(labels, "member_id").groupBy("key").agg(F.min("label").alias("kl")))
-        new = (edges.join(key_label, "key").groupBy("member_id").agg(F.min("kl").alias("nl"))
-               .join(labels, "member_id")
-               .select("member_id", F.least("label", "nl").alias("label"), (F.col("nl") < F.col("label")).alias("chg")))
-        new = materialize(new)
-        changed = new.filter("chg").limit(1).count()
-        labels = new.select("member_id", "label")
-        if not changed:
-            break
-    else:
-        raise RuntimeError("identity resolution did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label").filter(F.col("group_size") >= 2)
-            .select("member_id", F.col("label").alias("person_id"), "group_size"))
+def resolve_member_identities(t: Tables) -> DataFrame:
+    """Members linked through shared phone or email keys, transitively. Each key
+    links its members to the smallest of them, so a key that many members share
+    makes as many links as it has members, and long chains need few rounds."""
+    keys = identity_keys(t).distinct()
+    smallest = keys.groupBy("key").agg(F.min("member_id").alias("first"))
+    people = connected_components(keys.join(smallest, "key"), "member_id", "first")
+    sizes = people.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return people.join(sizes, "component").select(F.col("node").alias("member_id"), F.col("component").alias("person_id"), "group_size")

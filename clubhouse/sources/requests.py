@@ -86,7 +86,10 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     cols, oks = [], []
     for n in ID_FIELDS:
         value, ok = _integer(n)
-        cols.append((value.cast("int") if n == "duration_months" else value).alias(n))
+        if n == "duration_months":
+            ok = ok & (value.isNull() | value.try_cast("int").isNotNull())
+            value = value.try_cast("int")
+        cols.append(value.alias(n))
         oks.append((n, ok))
     price, price_ok = _price()
     cols.append(price.alias("price"))

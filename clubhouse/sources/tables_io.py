@@ -65,7 +65,7 @@ def write_snapshot(t: Tables, out_dir: str) -> DataFrame:
         writer = df.write.mode("errorifexists")
         if name == "attendance":
             df = df.withColumn(SNAPSHOT_PARTITION, F.date_format("check_in_date", "yyyy-MM"))
-            writer = df.repartition(SNAPSHOT_PARTITION).write.mode("errorifexists").partitionBy(SNAPSHOT_PARTITION)
+            writer = df.hint("rebalance", F.col(SNAPSHOT_PARTITION)).write.mode("errorifexists").partitionBy(SNAPSHOT_PARTITION)
         writer.parquet(f"{out_dir}/{name}")
     written = read_snapshot(spark, out_dir)
     counts = [(name, written.get(name).count()) for name in DOMAIN_TABLES]
