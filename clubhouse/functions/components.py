@@ -37,9 +37,9 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     before = None
     while (now := _signature(stars)) != before:
         before = now
-        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        larger = stars.select(F.col("b").alias("a"), F.col("a").alias("b"))
+        least = stars.unionByName(larger).groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = larger.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = _written(large.distinct())
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").filter(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
