@@ -11,10 +11,11 @@ with every message cut down to its own text.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubhouse.functions.components import connected_components
 from clubhouse.functions.ranking import grouped_positions
 from clubhouse.llm.rows import let, written
 
@@ -80,6 +81,25 @@ def _latest_before(rows: DataFrame) -> DataFrame:
             .select("message", "level", "length", F.coalesce("origin", "carried").alias("origin")).filter("origin < message"))
 
 
+def _beginnings(replies: DataFrame) -> DataFrame:
+    """(message, first) for every reply (message, origin): the message that its
+    conversation began with.
+
+    In each round a reply takes over what its origin has found so far, which
+    doubles the way back, and it leaves the search once that is a beginning.
+    The rounds grow with the logarithm of the longest chain of replies, and
+    short conversations take no part in the later ones."""
+    found, seeking = [], replies.select("message", F.col("origin").alias("first"))
+    while not seeking.isEmpty():
+        known = reduce(DataFrame.unionByName, [part.withColumn("ended", F.lit(True)) for part in found], seeking.withColumn("ended", F.lit(False)))
+        ahead = known.select(F.col("message").alias("first"), F.col("first").alias("earlier"), "ended")
+        step = written(seeking.join(ahead, "first", "left").select(
+            "message", F.coalesce("earlier", "first").alias("first"), F.coalesce("ended", F.lit(True)).alias("ended")), "quotes")
+        found.append(step.filter("ended").drop("ended"))
+        seeking = step.filter("not ended").drop("ended")
+    return reduce(DataFrame.unionByName, found, seeking)
+
+
 def conversations(messages: DataFrame, id_col: str = "message_id", time_col: str = "sent", text_col: str = "text") -> DataFrame:
     """(message_id, conversation_id, position, reply_to, text) for every message.
 
@@ -94,8 +114,7 @@ def conversations(messages: DataFrame, id_col: str = "message_id", time_col: str
     rows = written(messages.select(message.alias("message"), own_text(text).alias("text"), passages(text).alias("passages")), "quotes")
     origins = _latest_before(rows.select("message", F.inline("passages")))
     replies = written(origins.groupBy("message").agg(F.max(F.struct(-F.col("level"), "length", "origin")).getField("origin").alias("origin")), "quotes")
-    threads = connected_components(replies, "message", "origin")
-    joined = (rows.drop("passages").join(replies, "message", "left").join(threads, F.col("message") == F.col("node"), "left")
-              .select("message", "text", F.col("origin.id").alias("reply_to"), F.coalesce("component", "message").alias("first")))
+    joined = (rows.drop("passages").join(replies, "message", "left").join(_beginnings(replies), "message", "left")
+              .select("message", "text", F.col("origin.id").alias("reply_to"), F.coalesce("first", "message").alias("first")))
     return grouped_positions(joined, "first", ["message", "text"]).select(
         F.col("message.id").alias("message_id"), F.col("first.id").alias("conversation_id"), "position", "reply_to", "text")

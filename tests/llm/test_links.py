@@ -110,3 +110,12 @@ def test_conversations_are_rebuilt_from_quotes(spark):
         "a": ("a", 1, None), "b": ("a", 2, "a"), "c": ("a", 3, "b"), "d": ("d", 1, None), "e": ("d", 2, "d"),
         "f": ("f", 1, None), "g": ("g", 1, None), "h": ("h", 1, None)}
     assert [got[k].text for k in "abcefg"] == ["Shall we meet\non Friday?", "Yes, gladly.", "Fine.", "Not me.", "Hm.", ""]
+
+
+def test_long_and_branching_conversations_have_one_beginning(spark):
+    # Made-up messages: each of the first 40 answers the one before, the others all answer message 7.
+    rows = [(i, i, f"Message number {i}." + (f"\n\n> Message number {i - 1 if i < 40 else 7}." if i else "")) for i in range(60)]
+    got = {r.message_id: r for r in quotes.conversations(spark.createDataFrame(rows, "message_id int, sent int, text string")).collect()}
+    assert {r.conversation_id for r in got.values()} == {0}
+    assert [got[i].reply_to for i in range(60)] == [None, *range(39), *[7] * 20]
+    assert [got[i].position for i in range(60)] == list(range(1, 61))
