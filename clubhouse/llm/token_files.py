@@ -142,7 +142,7 @@ def _words(definition: str) -> PieceEncoder:
         places = np.arange(len(ids)) + np.repeat(starts[back] - (np.cumsum(sizes[back]) - sizes[back]), sizes[back])
         return ids[places], sizes[back]
 
-    return PieceEncoder(words)
+    return PieceEncoder(words, limit=300_000)
 
 
 def word_tokenizer(definition: str) -> Callable[[], Callable[[list[str]], tuple[np.ndarray, np.ndarray]]]:
@@ -157,7 +157,7 @@ def word_tokenizer(definition: str) -> Callable[[], Callable[[list[str]], tuple[
         return [word.lower() if word.isascii() and word.isalpha() else word, mark]
 
     def make() -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
-        pieces = PieceEncoder(lambda new: _words(definition)(*flat([parts(p) for p in new])), limit=500_000)
+        pieces = PieceEncoder(lambda new: _words(definition)(*flat([parts(p) for p in new])), limit=150_000)
 
         def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
             split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
