@@ -126,3 +126,72 @@ def test_signup_age_and_leap_day(spark):
     assert v == {1: [], 2: ["age"], 3: [], 4: ["age"], 5: ["age"], 6: ["name", "phone", "national_id", "email"]}
     leap = {r.seq: list(r.errors) for r in fd.validate_signups(t, dt.date(2024, 2, 28)).collect()}
     assert leap[3] == ["age"]
+
+
+def test_create_plans_by_name_duration_and_price(spark):
+    t = base(spark, change_requests=req(spark, [("create_plan", dict(zip(("name", "duration_months", "price"), b))) for b in [
+        (" Year ", 12, 90), ("Year", 6, 50), ("Month", 1, 9), ("Zero", 0, 1), ("Minus", 1, -1), ("year", 1, 0),
+        ("Big", 99999999999, 1)]]))
+    res = fd.create_plans(t)
+    v = {r.seq: (r.reason, r.plan_id) for r in res.verdicts.collect()}
+    assert v == {1: (None, 4), 2: ("name", None), 3: ("name", None), 4: ("duration", None), 5: ("price", None),
+                 6: (None, 5), 7: ("invalid", None)}
+    plans = {r.plan_id: (r.name, r.duration_months, r.price, r.status) for r in res.tables["plans"].collect()}
+    assert len(plans) == 5 and plans[4] == ("Year", 12, 90.0, "Active") and plans[5] == ("year", 1, 0.0, "Active")
+
+
+def test_update_plans_keep_names_unique(spark):
+    t = base(spark, change_requests=req(spark, [
+        ("update_plan", {k: x for k, x in zip(("plan_id", "name", "duration_months", "price", "status"), b) if x is not None})
+        for b in [(1, "Monthly", 1, 12, "Active"), (2, "Month", 3, 30, "Active"), (2, "Monthly", 3, 30, "Active"),
+                  (9, "New", 3, 30, "Active"), (2, "Quarter", 3, 30, None), (2, "Quarter", 0, 30, "Active"),
+                  (2, "Quarter", 3, -1, "Active"), (2, "Quarter", 3, 30, "active"), (2, "Quarterly", 3, 30, "Inactive")]]))
+    res = fd.update_plans(t)
+    assert {r.seq: r.reason for r in res.verdicts.collect()} == {
+        1: None, 2: "name", 3: "name", 4: "unknown_plan", 5: "required", 6: "duration", 7: "price", 8: "status", 9: None}
+    plans = {r.plan_id: (r.name, r.duration_months, r.price, r.status) for r in res.tables["plans"].collect()}
+    assert plans == {1: ("Monthly", 1, 12.0, "Active"), 2: ("Quarterly", 3, 30.0, "Inactive"), 3: ("Old", 1, 5.0, "Inactive")}
+
+
+def test_create_trainers_with_free_phone_and_email(spark):
+    t = base(spark, change_requests=req(spark, [("create_trainer", b) for b in [
+        {"full_name": " T Two ", "phone": "0222", "email": ""}, {"full_name": "T Three", "phone": "0222"},
+        {"full_name": "T Four", "email": "t1@x"}, {"full_name": "T Five"}, {"full_name": " "}]]))
+    res = fd.create_trainers(t, T)
+    assert {r.seq: (r.reason, r.trainer_id, r.hire_date) for r in res.verdicts.collect()} == {
+        1: (None, 2, T), 2: ("phone", None, None), 3: ("email", None, None), 4: (None, 3, T), 5: ("invalid", None, None)}
+    trainers = {r.trainer_id: (r.full_name, r.phone, r.email, r.status) for r in res.tables["trainers"].collect()}
+    assert len(trainers) == 3 and trainers[2] == ("T Two", "0222", None, "Active")
+
+
+def test_update_trainers_overwrites_accepted_fields(spark):
+    trainers = spark.createDataFrame([(1, "T One", "0111", "t1@x", "Active"), (2, "T Two", "0222", "t2@x", "Active")],
+                                     "trainer_id long, full_name string, phone string, email string, status string")
+    t = base(spark, trainers=trainers, change_requests=req(spark, [("update_trainer", b) for b in [
+        {"trainer_id": 1, "full_name": "First", "phone": "0111", "email": " ", "status": "Inactive"},
+        {"trainer_id": 5, "full_name": "X", "status": "Active"}, {"trainer_id": 1, "full_name": "X"},
+        {"trainer_id": 1, "full_name": "X", "status": "Gone"},
+        {"trainer_id": 2, "full_name": "X", "phone": "0111", "status": "Active"}]]))
+    res = fd.update_trainers(t)
+    assert {r.seq: r.reason for r in res.verdicts.collect()} == {
+        1: None, 2: "unknown_trainer", 3: "required", 4: "status", 5: "duplicate"}
+    assert {r.trainer_id: (r.full_name, r.phone, r.email, r.status) for r in res.tables["trainers"].collect()} == {
+        1: ("First", "0111", None, "Inactive"), 2: ("T Two", "0222", "t2@x", "Active")}
+
+
+def test_signups_of_every_role_are_onboarded(spark):
+    # Made-up people for the test; each number stands for a phone, a national id and an email.
+    def form(phone, person, **more):
+        return ("signup", {"full_name": f"S{phone}", "phone": f"010{phone:08}", "national_id": f"{person:014}",
+                           "email": f"s{person}@gmail.com", "date_of_birth": "2000-01-01", **more})
+
+    t = base(spark, change_requests=req(spark, [
+        form(1, 1), form(2, 2, role="Trainer"), form(3, 3, role="Admin"), form(1, 4), form(5, 5, role="Guest"),
+        form(6, 6, email="s6@x"), form(7, 4)]))
+    res = fd.onboard_signups(t, T)
+    assert {r.seq: (r.reason, r.user_id, r.role, r.reference_id) for r in res.verdicts.collect()} == {
+        1: (None, 1, "Member", 4), 2: (None, 2, "Trainer", 2), 3: (None, 3, "Admin", None), 4: ("phone", None, "Member", None),
+        5: ("role", None, "Guest", None), 6: ("invalid", None, "Member", None), 7: (None, 4, "Member", 5)}
+    subs = {r.subscription_id: (r.member_id, r.plan_id, r.start_date, r.end_date) for r in res.tables["subscriptions"].collect()}
+    assert subs[12] == (4, 1, T, dt.date(2026, 9, 12)) and subs[13][0] == 5 and len(subs) == 4
+    assert res.tables["accounts"].count() == 4 and res.tables["trainers"].count() == 2
