@@ -10,9 +10,10 @@ new folder; inputs are never overwritten.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -125,43 +126,60 @@ def expiry_sweep(t: Tables, as_of: dt.date = AS_OF, escalate: bool = False) -> J
                                 "alerts": t.alerts.unionByName(new_alerts)})
 
 
-def _done(spark, path: str) -> bool:
-    """True when a folder was written completely (its _SUCCESS marker exists)."""
+BACKFILL_LOG = "as_of date, folder string, tables string"
+
+
+def _backfill_log(spark, work_dir: str) -> dict[dt.date, Row]:
+    """The finished days of a backfill: the folder of a day's verdicts and the one
+    that holds the tables as they were after it (null while nothing had changed)."""
     try:
-        spark.read.text(f"{path}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
+        return {row.as_of: row for row in spark.read.schema(BACKFILL_LOG).parquet(f"{work_dir}/days").collect()}
+    except AnalysisException:  # no day has been finished
+        return {}
 
 
 def sweep_backfill(t: Tables, work_dir: str, start: dt.date = dt.date(2026, 8, 1),
                    end: dt.date = AS_OF) -> DataFrame:
     """Replay the daily sweep for every date from ``start`` to ``end``, each
-    day on the previous day's written output. A day whose output is complete
-    in ``work_dir`` is not run again, so a stopped backfill resumes where it
-    stopped. Returns every day's transitions with its ``as_of``."""
+    day on the previous day's written output. Returns every day's transitions
+    with its ``as_of``; ``backfilled_tables`` gives the tables after the last day.
+
+    A day is entered in the log of ``work_dir`` once all its output is written.
+    A backfill that was stopped, even within a day, goes on after the last day
+    of the log and writes to new folders, so nothing half-written is read."""
     spark = t.spark
-    cur = t
-    day = start
-    written = []
-    while day <= end:
-        folder = f"{work_dir}/as_of={day.isoformat()}"
-        if not _done(spark, f"{folder}/verdicts"):
+    finished = _backfill_log(spark, work_dir)
+    cur, tables, written = t, None, []
+    for day in (start + dt.timedelta(days=n) for n in range((end - start).days + 1)):
+        before = tables
+        if day in finished:
+            folder, tables = finished[day].folder, finished[day].tables
+        else:
+            folder = f"{work_dir}/{day.isoformat()}-{uuid.uuid4().hex}"
             res = expiry_sweep(cur, day)
             verdicts = res.verdicts.withColumn("as_of", F.lit(day))
-            # A day without transitions leaves every table as it was: only its
-            # (empty) verdicts are written, and the next day reads on.
-            changed = res.tables if verdicts.limit(1).count() else {}
+            # A day without transitions leaves every table as it was and writes
+            # none, unless the backfill would end without a set of tables.
+            changed = res.tables if verdicts.limit(1).count() or (day == end and not tables) else {}
             commit(JobResult(verdicts, changed), folder)
-        if _done(spark, f"{folder}/subscriptions"):
-            cur = cur.with_tables(**{n: spark.read.parquet(f"{folder}/{n}")
-                                     for n in ("subscriptions", "members", "alerts")})
+            tables = folder if changed else tables
+            spark.createDataFrame([(day, folder, tables)], BACKFILL_LOG).coalesce(1).write.mode("append").parquet(f"{work_dir}/days")
+        if tables != before:
+            cur = _swept_tables(t, tables)
         written.append(f"{folder}/verdicts")
-        day += dt.timedelta(days=1)
-    out = spark.read.parquet(*written) if written else None
-    cols = ["as_of", "subscription_id", "member_id", "old_status", "new_status", "alert_type", "days_left",
-            "alert_created"]
-    return out.select(*cols)
+    return spark.read.parquet(*written).select("as_of", "subscription_id", "member_id", "old_status", "new_status",
+                                               "alert_type", "days_left", "alert_created")
+
+
+def _swept_tables(t: Tables, folder: str) -> Tables:
+    return t.with_tables(**{n: t.spark.read.parquet(f"{folder}/{n}") for n in ("subscriptions", "members", "alerts")})
+
+
+def backfilled_tables(t: Tables, work_dir: str) -> Tables:
+    """The tables as they are after the last finished day of a backfill."""
+    finished = _backfill_log(t.spark, work_dir)
+    folder = finished[max(finished)].tables if finished else None
+    return _swept_tables(t, folder) if folder else t
 
 
 def provision_accounts(t: Tables, admin_email: str = ADMIN_EMAIL) -> DataFrame:

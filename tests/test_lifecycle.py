@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -31,6 +32,30 @@ def test_backfill_resumes_without_repeating(spark, tmp_path):
     assert keys == full.count()
 
 
+def test_backfill_goes_on_after_a_stop_within_a_day(spark, tmp_path, monkeypatch):
+    t = Tables(spark, data_dir("sf0.001"))
+    days = dt.date(2026, 8, 1), dt.date(2026, 8, 3)
+    want = L.sweep_backfill(t, str(tmp_path / "whole"), *days)
+    commit, begun = L.commit, []
+
+    def stopping(result, folder):
+        begun.append(folder)
+        if len(begun) < 2:
+            return commit(result, folder)
+        result.verdicts.limit(1).write.parquet(f"{folder}/verdicts")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(L, "commit", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        L.sweep_backfill(t, str(tmp_path / "stopped"), *days)
+    monkeypatch.undo()
+    got = L.sweep_backfill(t, str(tmp_path / "stopped"), *days)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    whole, resumed = (L.backfilled_tables(t, str(tmp_path / name)) for name in ("whole", "stopped"))
+    for name in ("subscriptions", "members", "alerts"):
+        assert sorted(map(str, resumed.get(name).collect())) == sorted(map(str, whole.get(name).collect()))
+
+
 def test_assign_ids_ignore_partitioning(spark):
     t = Tables(spark, data_dir("odd"))
     reqs = t.change_requests.select("seq")
