@@ -2,8 +2,8 @@
 
 Each job takes the tables and the change-request feed, judges every request
 of its kind in arrival (``seq``) order, and returns a ``JobResult``: one
-verdict row per request (accepted, or the first reason it fails) and the new
-tables. New ids continue above each table's largest id in ``seq`` order of
+verdict row per request (accepted, or the first reason it fails) and the rows
+it adds and changes. New ids continue above each table's largest id in ``seq`` order of
 the accepted requests (``global_positions``). Checks against earlier
 requests of the same batch use map-side minima per key, or the round-based
 ``first_claims`` when acceptance of an earlier request matters.
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from clubhouse.operators.lifecycle import JobResult, alerts_for_new_subscription
 from clubhouse.session import materialize
 from clubhouse.sources.requests import parse_requests
 from clubhouse.sources.tables_io import birth_date
-from clubhouse.tables import Tables, conform
+from clubhouse.tables import Tables
 
 
 def requests_of(t: Tables, kind: str) -> DataFrame:
@@ -128,96 +127,36 @@ def register_members(t: Tables, as_of: dt.date = AS_OF, require_active_trainer:
                                F.lit("Active").alias("status"), "created_at")
     alerts = alerts_for_new_subscriptions(new_subs, as_of)
     new_alerts = number_alerts(alerts, ["subscription_id"], max_id(t.alerts, "alert_id"), as_of)
-    return JobResult(verdicts.orderBy("seq"), {
-        "members": t.members.unionByName(conform(new_members, "members")),
-        "subscriptions": t.subscriptions.unionByName(conform(new_subs, "subscriptions")),
-        "alerts": t.alerts.unionByName(new_alerts)})
-
-
-def _add_months_capped(d: dt.date, months: int) -> dt.date:
-    m = d.month - 1 + int(months)
-    return dt.date(d.year + m // 12, m % 12 + 1, min(d.day, 28))
-
-
-RENEW_FOLD_SCHEMA = ("seq long, accepted boolean, reason string, member_id long, prior_id long, prior_seq long, "
-                     "plan_id long, trainer_id long, start_date date, end_date date")
-
-
-def _renewal_fold(plans: dict[int, tuple[str, int]], as_of: dt.date):
-    """A per-member fold over renewal requests in seq order. ``plans`` maps a
-    plan id to (status, duration_months); the plan table is small and fixed."""
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq")
-        first = pdf.iloc[0]
-        cur = None
-        if not pd.isna(first["prior_id"]):
-            cur = {"id": int(first["prior_id"]), "seq": None, "plan": first["prior_plan"],
-                   "trainer": first["prior_trainer"], "start": first["prior_start"], "end": first["prior_end"]}
-        out = []
-        for row in pdf.itertuples(index=False):
-            rec = {"seq": row.seq, "accepted": False, "reason": None, "member_id": row.member_id,
-                   "prior_id": None, "prior_seq": None, "plan_id": None, "trainer_id": None,
-                   "start_date": None, "end_date": None}
-            if cur is None:
-                rec["reason"] = "no_subscription"
-                out.append(rec)
-                continue
-            rec["prior_id"], rec["prior_seq"] = cur["id"], cur["seq"]
-            plan = row.plan_id if not pd.isna(row.plan_id) else cur["plan"]
-            trainer = row.trainer_id if not pd.isna(row.trainer_id) else cur["trainer"]
-            rec["plan_id"] = None if pd.isna(plan) else int(plan)
-            rec["trainer_id"] = None if pd.isna(trainer) else int(trainer)
-            status, months = plans.get(rec["plan_id"], (None, None))
-            if status != "Active":
-                rec["reason"] = "plan"
-            elif not pd.isna(row.trainer_id) and not row.trainer_ok:
-                rec["reason"] = "trainer"
-            else:
-                prior_end = cur["end"]
-                start = max(prior_end + dt.timedelta(days=1), as_of) if prior_end is not None else as_of
-                end = _add_months_capped(start, months)
-                rec.update(accepted=True, start_date=start, end_date=end)
-                if cur["start"] is None or start >= cur["start"]:
-                    cur = {"id": None, "seq": row.seq, "plan": rec["plan_id"], "trainer": rec["trainer_id"],
-                           "start": start, "end": end}
-            out.append(rec)
-        return pd.DataFrame(out, columns=[c.split()[0] for c in RENEW_FOLD_SCHEMA.split(", ")])
-
-    return fold
-
-
-def _bucket_fold(fold):
-    """Run a per-member fold over every member of a hash bucket: one Python
-    call per bucket instead of per member; each member stays whole."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = [fold(g) for _, g in pdf.groupby("member_id", sort=False)]
-        cols = [c.split()[0] for c in RENEW_FOLD_SCHEMA.split(", ")]
-        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=cols)
-
-    return run
-
-
-def _single_renewals(one: DataFrame, t: Tables, as_of: dt.date) -> DataFrame:
-    """Members with exactly one renewal in the batch need no fold: the same
-    rules as column expressions, with the prior taken from the tables."""
-    plans = t.plans.select(F.col("plan_id").alias("_plan"), F.col("status").alias("_ps"),
-                           F.col("duration_months").alias("_dur"))
-    x = (one.withColumn("_plan", F.coalesce("plan_id", "prior_plan"))
-         .withColumn("_trainer", F.coalesce("trainer_id", "prior_trainer"))
-         .join(plans, "_plan", "left"))
-    reason = (F.when(F.col("prior_id").isNull(), "no_subscription")
-              .when(F.coalesce(F.col("_ps") != "Active", F.lit(True)), "plan")
-              .when(F.col("trainer_id").isNotNull() & ~F.col("trainer_ok"), "trainer"))
-    start = F.greatest(F.date_add("prior_end", 1), F.lit(as_of))
-    ok = reason.isNull()
-    has_prior = F.col("prior_id").isNotNull()
-    return x.select(
-        "seq", ok.alias("accepted"), reason.alias("reason"), "member_id", "prior_id",
-        F.lit(None).cast("long").alias("prior_seq"),
-        F.when(has_prior, F.col("_plan")).alias("plan_id"), F.when(has_prior, F.col("_trainer")).alias("trainer_id"),
-        F.when(ok, start).alias("start_date"), F.when(ok, add_months_capped(start, F.col("_dur"))).alias("end_date"))
+    return JobResult(verdicts.orderBy("seq"), t, added={"members": new_members, "subscriptions": new_subs, "alerts": new_alerts})
+
+
+def _renewal(state: Column, request: Column, as_of: dt.date) -> Column:
+    """One renewal applied to ``state``: ``cur``, the member's subscription so far
+    (null if there is none), and ``done``, the verdicts of earlier renewals."""
+    cur = state.getField("cur")
+    plan = F.when(request.getField("plan").getField("id").isNotNull(), request.getField("plan")).otherwise(cur.getField("plan"))
+    trainer = F.coalesce(request.getField("trainer_id"), cur.getField("trainer_id"))
+    reason = (F.when(cur.isNull(), "no_subscription")
+              .when(~F.coalesce(plan.getField("active"), F.lit(False)), "plan")
+              .when(request.getField("trainer_id").isNotNull() & ~request.getField("trainer_ok"), "trainer"))
+    start = F.greatest(F.date_add(cur.getField("end_date"), 1), F.lit(as_of))
+    end = add_months_capped(start, plan.getField("months"))
+    verdict = F.struct(
+        request.getField("seq").alias("seq"), reason.isNull().alias("accepted"), reason.alias("reason"),
+        cur.getField("id").alias("prior_id"), cur.getField("seq").alias("prior_seq"),
+        F.when(cur.isNotNull(), plan.getField("id")).alias("plan_id"),
+        F.when(cur.isNotNull(), trainer).alias("trainer_id"),
+        F.when(reason.isNull(), start).alias("start_date"), F.when(reason.isNull(), end).alias("end_date"))
+    renewed = F.struct(F.lit(None).cast("bigint").alias("id"), request.getField("seq").alias("seq"), plan.alias("plan"),
+                       trainer.alias("trainer_id"), start.alias("start_date"), end.alias("end_date"))
+    follows = reason.isNull() & F.coalesce(start >= cur.getField("start_date"), F.lit(True))
+    return F.struct(F.when(follows, renewed).otherwise(cur).alias("cur"),
+                    F.concat(state.getField("done"), F.array(verdict)).alias("done"))
+
+
+_RENEWAL_STATE = ("struct<cur: struct<id: bigint, seq: bigint, plan: struct<id: bigint, active: boolean, months: int>, trainer_id: bigint, "
+                  "start_date: date, end_date: date>, done: array<struct<seq: bigint, accepted: boolean, reason: string, prior_id: bigint, "
+                  "prior_seq: bigint, plan_id: bigint, trainer_id: bigint, start_date: date, end_date: date>>>")
 
 
 def renew_subscriptions(t: Tables, as_of: dt.date = AS_OF, require_active_trainer: bool = False) -> JobResult:
@@ -226,29 +165,21 @@ def renew_subscriptions(t: Tables, as_of: dt.date = AS_OF, require_active_traine
     end has passed), inherits plan and trainer unless given, expires its
     prior and makes the member Active.
 
-    Most members renew once per batch; those rows are decided with column
-    expressions. A member with several renewals is folded in order inside a
-    hash bucket of members (one Python call per bucket); buckets are spread
-    over tasks. The plan catalogue (a small fixed table) travels with the
-    function."""
+    A member's renewals depend on one another, so they are folded in order, as
+    column expressions over the member's requests of this batch."""
     r = requests_of(t, "renew")
-    plans = {int(p.plan_id): (p.status, p.duration_months)
-             for p in t.plans.select("plan_id", "status", "duration_months").collect() if p.plan_id is not None}
-    prior = latest_subscription(t).select(
-        "member_id", F.col("subscription_id").alias("prior_id"), F.col("plan_id").alias("prior_plan"),
-        F.col("trainer_id").alias("prior_trainer"), F.col("start_date").alias("prior_start"),
-        F.col("end_date").alias("prior_end"))
-    valid = (r.filter("valid").select("seq", "member_id", "plan_id", "trainer_id")
-             .join(_flag(_trainers_allowed(t, require_active_trainer), "trainer_id", "trainer_ok"), "trainer_id", "left")
-             .withColumn("trainer_ok", F.coalesce("trainer_ok", F.lit(False)))
-             .join(prior, "member_id", "left"))
-    valid = materialize(valid.join(valid.groupBy("member_id").agg(F.count(F.lit(1)).alias("_n")), "member_id"))
-    buckets = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
-    chains = (valid.filter(F.col("_n") > 1).drop("_n")
-              .groupBy(F.pmod(F.xxhash64("member_id"), F.lit(buckets)).alias("_bucket"))
-              .applyInPandas(_bucket_fold(_renewal_fold(plans, as_of)), RENEW_FOLD_SCHEMA))
-    folded = _single_renewals(valid.filter(F.col("_n") == 1).drop("_n"), t, as_of).unionByName(chains)
-    folded = materialize(folded)
+    plans = t.plans.select("plan_id", (F.col("status") == "Active").alias("active"), F.col("duration_months").alias("months"))
+    plan = F.struct(F.col("plan_id").alias("id"), "active", "months").alias("plan")
+    requests = (r.filter("valid").select("seq", "member_id", "plan_id", "trainer_id").join(plans, "plan_id", "left")
+                .join(_flag(_trainers_allowed(t, require_active_trainer), "trainer_id", "trainer_ok"), "trainer_id", "left")
+                .groupBy("member_id").agg(F.sort_array(F.collect_list(F.struct(
+                    "seq", plan, "trainer_id", F.coalesce("trainer_ok", F.lit(False)).alias("trainer_ok")))).alias("requests")))
+    prior = (latest_subscription(t).join(plans, "plan_id", "left")
+             .select("member_id", F.struct(F.col("subscription_id").alias("id"), F.lit(None).cast("bigint").alias("seq"), plan, "trainer_id",
+                                           "start_date", "end_date").alias("cur")))
+    before = F.struct(F.col("cur"), F.array().alias("done")).cast(_RENEWAL_STATE)
+    folded = materialize(requests.join(prior, "member_id", "left").select("member_id", F.inline(F.aggregate(
+        "requests", before, lambda state, request: _renewal(state, request, as_of).cast(_RENEWAL_STATE), lambda state: state.getField("done")))))
     ms = max_id(t.subscriptions, "subscription_id")
     acc = global_positions(folded.filter("accepted"), ["seq"], "_rank").withColumn("subscription_id",
                                                                                    F.col("_rank") + ms)
@@ -265,23 +196,16 @@ def renew_subscriptions(t: Tables, as_of: dt.date = AS_OF, require_active_traine
     accepted = decided.filter("accepted")
     expired_old = accepted.select(F.col("prior_id").alias("subscription_id")).filter("subscription_id IS NOT NULL")
     expired_new = accepted.select(F.col("prior_seq").alias("seq")).filter("seq IS NOT NULL").withColumn("_exp", F.lit(True))
-    old = (t.subscriptions.join(expired_old.distinct().withColumn("_exp", F.lit(True)), "subscription_id", "left")
-           .withColumn("status", F.when(F.col("_exp").isNotNull(), "Expired").otherwise(F.col("status"))).drop("_exp"))
+    old = t.subscriptions.join(expired_old, "subscription_id", "left_semi").withColumn("status", F.lit("Expired"))
     new_subs = (accepted.join(expired_new.distinct(), "seq", "left")
                 .join(r.select("seq", "received_at"), "seq")
                 .select("subscription_id", "member_id", "plan_id", "trainer_id", "start_date", "end_date",
                         F.when(F.col("_exp").isNotNull(), "Expired").otherwise("Active").alias("status"),
                         stamp_ntz().alias("created_at")))
-    renewed = accepted.select("member_id").distinct().withColumn("_ren", F.lit(True))
-    members = (t.members.join(renewed, "member_id", "left")
-               .withColumn("membership_status", F.when(F.col("_ren").isNotNull(), "Active")
-                           .otherwise(F.col("membership_status"))).drop("_ren"))
+    members = t.members.join(accepted, "member_id", "left_semi").withColumn("membership_status", F.lit("Active"))
     alerts = alerts_for_new_subscriptions(new_subs, as_of)
     new_alerts = number_alerts(alerts, ["subscription_id"], max_id(t.alerts, "alert_id"), as_of)
-    return JobResult(verdicts, {
-        "subscriptions": conform(old, "subscriptions").unionByName(conform(new_subs, "subscriptions")),
-        "members": conform(members, "members"),
-        "alerts": t.alerts.unionByName(new_alerts)})
+    return JobResult(verdicts, t, added={"subscriptions": new_subs, "alerts": new_alerts}, changed={"subscriptions": old, "members": members})
 
 
 # --------------------------------------------------------------------------
@@ -318,7 +242,7 @@ def check_in(t: Tables) -> JobResult:
                 .select(*cols).orderBy("seq"))
     visits = acc.select("attendance_id", "member_id", "check_in_date", "check_in_time",
                         F.lit("Checked In").alias("status"), "created_at")
-    return JobResult(verdicts, {"attendance": t.attendance.unionByName(conform(visits, "attendance"))})
+    return JobResult(verdicts, t, added={"attendance": visits})
 
 
 def check_out(t: Tables) -> JobResult:
@@ -352,13 +276,9 @@ def check_out(t: Tables) -> JobResult:
     verdicts = (closed.select("seq", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"),
                               "attendance_id", "check_out_date", "check_out_time")
                 .unionByName(rejected).orderBy("seq", "attendance_id"))
-    upd = closed.select("attendance_id", F.col("check_out_date").alias("_od"), F.col("check_out_time").alias("_ot"))
-    att = (t.attendance.join(upd, "attendance_id", "left")
-           .withColumns({"status": F.when(F.col("_od").isNotNull(), "Checked Out").otherwise(F.col("status")),
-                         "check_out_date": F.when(F.col("_od").isNotNull(), F.col("_od")).otherwise(F.col("check_out_date")),
-                         "check_out_time": F.when(F.col("_od").isNotNull(), F.col("_ot")).otherwise(F.col("check_out_time"))})
-           .drop("_od", "_ot"))
-    return JobResult(verdicts, {"attendance": conform(att, "attendance")})
+    visits = (t.attendance.drop("check_out_date", "check_out_time").join(closed.drop("seq").distinct(), "attendance_id")
+              .withColumn("status", F.lit("Checked Out")))
+    return JobResult(verdicts, t, changed={"attendance": visits})
 
 
 # --------------------------------------------------------------------------
@@ -377,13 +297,10 @@ def _others_hold(table: DataFrame, key_col: str, owner_col: str, value: Column,
 
 
 def _latest_wins(table: DataFrame, accepted: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    """Overwrite ``fields`` of ``table`` rows with the highest accepted seq per key."""
+    """The rows of ``table`` that accepted requests change, with ``fields`` from the highest seq per key."""
     last = (accepted.groupBy(key).agg(F.max(F.struct("seq", *fields)).alias("_u"))
-            .select(key, *[F.col(f"_u.{f}").alias(f"_new_{f}") for f in fields], F.lit(True).alias("_hit")))
-    out = table.join(last, key, "left")
-    for f in fields:
-        out = out.withColumn(f, F.when(F.col("_hit").isNotNull(), F.col(f"_new_{f}")).otherwise(F.col(f)))
-    return out.drop("_hit", *[f"_new_{f}" for f in fields])
+            .select(key, *[F.col(f"_u.{f}").alias(f) for f in fields]))
+    return table.drop(*fields).join(last, key)
 
 
 def update_members(t: Tables) -> JobResult:
@@ -406,7 +323,7 @@ def update_members(t: Tables) -> JobResult:
                .unionByName(r.filter(F.col("_r").isNotNull()), allowMissingColumns=True))
     verdicts = decided.select("seq", *_verdict(F.col("_r")), "member_id", *fields).orderBy("seq")
     members = _latest_wins(t.members, decided.filter(F.col("_r").isNull()), "member_id", fields)
-    return JobResult(verdicts, {"members": conform(members, "members")})
+    return JobResult(verdicts, t, changed={"members": members})
 
 
 def set_member_status(t: Tables) -> JobResult:
@@ -420,7 +337,7 @@ def set_member_status(t: Tables) -> JobResult:
     verdicts = r.select("seq", *_verdict(F.col("_r")), "member_id", "status").orderBy("seq")
     acc = r.filter(F.col("_r").isNull()).withColumnRenamed("status", "membership_status")
     members = _latest_wins(t.members, acc, "member_id", ["membership_status"])
-    return JobResult(verdicts, {"members": conform(members, "members")})
+    return JobResult(verdicts, t, changed={"members": members})
 
 
 def create_plans(t: Tables) -> JobResult:
@@ -444,7 +361,7 @@ def create_plans(t: Tables) -> JobResult:
                 .select(*cols).orderBy("seq"))
     plans = acc.select("plan_id", "name", "duration_months", "price", "description", F.lit("Active").alias("status"),
                        stamp_ntz().alias("created_at"))
-    return JobResult(verdicts, {"plans": t.plans.unionByName(conform(plans, "plans"))})
+    return JobResult(verdicts, t, added={"plans": plans})
 
 
 def update_plans(t: Tables) -> JobResult:
@@ -468,7 +385,7 @@ def update_plans(t: Tables) -> JobResult:
     verdicts = decided.select("seq", *_verdict(F.col("_r")), "plan_id", "name", "duration_months", "price",
                               "status").orderBy("seq")
     plans = _latest_wins(t.plans, decided.filter(F.col("_r").isNull()), "plan_id", fields)
-    return JobResult(verdicts, {"plans": conform(plans, "plans")})
+    return JobResult(verdicts, t, changed={"plans": plans})
 
 
 def create_trainers(t: Tables, as_of: dt.date = AS_OF) -> JobResult:
@@ -492,7 +409,7 @@ def create_trainers(t: Tables, as_of: dt.date = AS_OF) -> JobResult:
                 .select("seq", "accepted", "reason", "trainer_id", "hire_date").orderBy("seq"))
     trainers = acc.select("trainer_id", "full_name", "phone", "email", "specialization", "hire_date",
                           F.lit("Active").alias("status"), stamp_ntz().alias("created_at"))
-    return JobResult(verdicts, {"trainers": t.trainers.unionByName(conform(trainers, "trainers"))})
+    return JobResult(verdicts, t, added={"trainers": trainers})
 
 
 def update_trainers(t: Tables) -> JobResult:
@@ -515,7 +432,7 @@ def update_trainers(t: Tables) -> JobResult:
                .unionByName(r.filter(F.col("_r").isNotNull()), allowMissingColumns=True))
     verdicts = decided.select("seq", *_verdict(F.col("_r")), "trainer_id", *fields).orderBy("seq")
     trainers = _latest_wins(t.trainers, decided.filter(F.col("_r").isNull()), "trainer_id", fields)
-    return JobResult(verdicts, {"trainers": conform(trainers, "trainers")})
+    return JobResult(verdicts, t, changed={"trainers": trainers})
 
 
 # --------------------------------------------------------------------------
@@ -608,8 +525,4 @@ def onboard_signups(t: Tables, as_of: dt.date = AS_OF) -> JobResult:
     trainers = new_t.select("trainer_id", "full_name", "phone", "email",
                             F.lit("General Fitness").alias("specialization"), F.lit(as_of).alias("hire_date"),
                             F.lit("Active").alias("status"), stamp_ntz().alias("created_at"))
-    return JobResult(verdicts, {
-        "accounts": t.accounts.unionByName(conform(accounts, "accounts")),
-        "members": t.members.unionByName(conform(members, "members")),
-        "subscriptions": t.subscriptions.unionByName(conform(subs, "subscriptions")),
-        "trainers": t.trainers.unionByName(conform(trainers, "trainers"))})
+    return JobResult(verdicts, t, added={"accounts": accounts, "members": members, "subscriptions": subs, "trainers": trainers})

@@ -3,8 +3,8 @@ expiry sweep and its backfill, the login roster, id assignment, deletes with
 the schema's foreign-key actions, and membership spells.
 
 A job that changes tables returns a ``JobResult``: the per-row verdicts plus
-the new version of every table it touched. ``commit`` writes a result into a
-new folder; inputs are never overwritten.
+the rows it adds and changes. ``commit`` writes these, and not the tables
+they belong to, into a new folder; inputs are never overwritten.
 """
 
 from __future__ import annotations
@@ -21,27 +21,58 @@ from clubhouse.defaults import ADMIN_EMAIL, AS_OF, LIVE_SUBSCRIPTION
 from clubhouse.functions import trim_unicode
 from clubhouse.functions.ranking import global_positions
 from clubhouse.session import materialize
-from clubhouse.tables import Tables, conform
+from clubhouse.tables import KEYS, Tables, conform
 
 
 @dataclass
 class JobResult:
+    """What a job decided and what it does to the tables of ``before``: rows it adds,
+    existing rows as they are after it, and tables that it replaces altogether."""
+
     verdicts: DataFrame
-    tables: dict[str, DataFrame] = field(default_factory=dict)
+    before: Tables
+    added: dict[str, DataFrame] = field(default_factory=dict)
+    changed: dict[str, DataFrame] = field(default_factory=dict)
+    replaced: dict[str, DataFrame] = field(default_factory=dict)
+
+    def _after(self, name: str) -> DataFrame:
+        rows = self.before.get(name)
+        if name in self.changed:
+            new = self.changed[name]
+            rows = rows.join(new.select(KEYS[name]), KEYS[name], "left_anti").select(*rows.columns).unionByName(conform(new, name))
+        return rows.unionByName(conform(self.added[name], name)) if name in self.added else rows
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """Every table the job touched, whole, as it is after the job."""
+        return {name: self._after(name) for name in {**self.changed, **self.added}} | self.replaced
 
     def apply_to(self, t: Tables) -> Tables:
         return t.with_tables(**self.tables)
 
 
 def commit(result: JobResult, out_dir: str, verdict_name: str = "verdicts") -> DataFrame:
-    """Write the changed tables and the verdicts under ``out_dir`` (a new
-    folder) and return the verdicts as written."""
-    for name, df in result.tables.items():
-        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    """Write a result under ``out_dir`` (a new folder): the verdicts, replaced tables
+    under their names, and added and changed rows in folders of their own.
+    Returns the verdicts as written."""
+    for folder, tables in (("", result.replaced), ("added/", result.added), ("changed/", result.changed)):
+        for name, df in tables.items():
+            conform(df, name).write.mode("errorifexists").parquet(f"{out_dir}/{folder}{name}")
     result.verdicts.write.mode("errorifexists").parquet(f"{out_dir}/{verdict_name}")
     return result.verdicts.sparkSession.read.parquet(f"{out_dir}/{verdict_name}")
 
 
+def committed(result: JobResult, out_dir: str) -> JobResult:
+    """``result`` read back from the folder it was committed to."""
+    read = result.verdicts.sparkSession.read
+
+    def stored(folder: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return {name: read.parquet(f"{out_dir}/{folder}{name}") for name in tables}
+
+    return JobResult(read.parquet(f"{out_dir}/verdicts"), result.before, stored("added/", result.added),
+                     stored("changed/", result.changed), stored("", result.replaced))
+
+
 def max_id(df: DataFrame, key: str) -> int:
     """Largest id in a table (0 when empty): one scalar to the driver."""
     v = df.agg(F.max(key)).first()[0]
@@ -110,20 +141,17 @@ def expiry_sweep(t: Tables, as_of: dt.date = AS_OF, escalate: bool = False) -> J
     verdicts = moves.select("subscription_id", "member_id", "old_status", "new_status", "alert_type", "days_left",
                             "alert_created")
 
-    new_subs = (subs.join(moves.select("subscription_id", F.col("new_status").alias("_ns")), "subscription_id", "left")
-                .withColumn("status", F.coalesce("_ns", "status")).drop("_ns"))
+    new_subs = (subs.join(moves.select("subscription_id", F.col("new_status").alias("_ns")).distinct(), "subscription_id")
+                .withColumn("status", F.col("_ns")).drop("_ns"))
     member_status = (moves.groupBy("member_id")
                      .agg(F.max_by("new_status", F.struct("pass_no", "subscription_id")).alias("_ms")))
-    new_members = (t.members.join(member_status, "member_id", "left")
-                   .withColumn("membership_status", F.coalesce("_ms", "membership_status")).drop("_ms"))
+    new_members = t.members.join(member_status, "member_id").withColumn("membership_status", F.col("_ms")).drop("_ms")
     created = moves.filter("alert_created").select(
         "subscription_id", "member_id", "alert_type", "days_left", "pass_no",
         alert_message(F.col("alert_type"), F.col("member_id"), F.col("days_left")).alias("message"),
         F.lit(as_of).alias("alert_date"), F.lit(0).alias("is_read"))
     new_alerts = number_alerts(created, ["pass_no", "subscription_id"], max_id(t.alerts, "alert_id"), as_of)
-    return JobResult(verdicts, {"subscriptions": conform(new_subs, "subscriptions"),
-                                "members": conform(new_members, "members"),
-                                "alerts": t.alerts.unionByName(new_alerts)})
+    return JobResult(verdicts, t, added={"alerts": new_alerts}, changed={"subscriptions": new_subs, "members": new_members})
 
 
 BACKFILL_LOG = "as_of date, folder string, tables string"
@@ -161,7 +189,7 @@ def sweep_backfill(t: Tables, work_dir: str, start: dt.date = dt.date(2026, 8, 1
             # A day without transitions leaves every table as it was and writes
             # none, unless the backfill would end without a set of tables.
             changed = res.tables if verdicts.limit(1).count() or (day == end and not tables) else {}
-            commit(JobResult(verdicts, changed), folder)
+            commit(JobResult(verdicts, cur, replaced=changed), folder)
             tables = folder if changed else tables
             spark.createDataFrame([(day, folder, tables)], BACKFILL_LOG).coalesce(1).write.mode("append").parquet(f"{work_dir}/days")
         if tables != before:
@@ -264,7 +292,7 @@ def delete_entities(t: Tables, targets: DataFrame) -> JobResult:
         "trainers": t.trainers.join(trainers_del, "trainer_id", "left_anti"),
         "plans": t.plans.join(plans_del, "plan_id", "left_anti"),
     }
-    return JobResult(verdicts, {k: conform(v, k) for k, v in tables.items()})
+    return JobResult(verdicts, t, replaced={k: conform(v, k) for k, v in tables.items()})
 
 
 def membership_spells(t: Tables, partitions: int | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ change-request feed."""
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,9 +88,8 @@ PHASES = [
 
 def apply_change_requests(t: Tables, out_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Apply all eleven kinds of change requests, one kind after another in
-    a fixed dependency order (each kind in ``seq`` order), writing every
-    step's tables to ``out_dir/<step>`` so the next step reads written data
-    (no growing lineage). Returns one verdict per request: seq, kind,
+    a fixed dependency order (each kind in ``seq`` order), writing the rows that
+    a step adds and changes to ``out_dir/<step>``, where the next step reads them. Returns one verdict per request: seq, kind,
     accepted, reason. The final tables are in ``out_dir/final``."""
     spark = t.spark
     cur = t.with_parsed_requests(materialize(parse_requests(t.change_requests)))
@@ -101,8 +101,9 @@ def apply_change_requests(t: Tables, out_dir: str, as_of: dt.date = AS_OF) -> Da
         res = job(cur, as_of) if takes_date else job(cur)
         v = (res.verdicts.groupBy("seq").agg(F.max("accepted").alias("accepted"), F.first("reason").alias("reason"))
              .withColumn("kind", F.lit(kind)))
-        lifecycle.commit(lifecycle.JobResult(v, res.tables), step)
-        cur = cur.with_tables(**{n: spark.read.parquet(f"{step}/{n}") for n in res.tables})
+        res = replace(res, verdicts=v)
+        lifecycle.commit(res, step)
+        cur = lifecycle.committed(res, step).apply_to(cur)
         verdicts.append(f"{step}/verdicts")
     parsed = cur.change_requests.select("seq", "kind")
     known = spark.read.parquet(*verdicts).select("seq", "kind", "accepted", "reason")

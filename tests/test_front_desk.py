@@ -4,8 +4,10 @@ import datetime as dt
 import json
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from clubhouse.operators import front_desk as fd
+from clubhouse.operators.lifecycle import commit, committed
 from clubhouse.tables import Tables
 
 T = dt.date(2026, 8, 13)
@@ -87,6 +89,26 @@ def test_check_in_rules(spark):
                  4: ("already_inside", None, None), 5: ("unknown_member", None, None)}
 
 
+def test_only_new_and_changed_rows_are_written(spark, tmp_path):
+    t = base(spark, change_requests=req(spark, [("check_in", {"member_id": 3}), ("check_out", {"attendance_id": 101})]))
+    for job, folder, ids in ((fd.check_in, "added", [103]), (fd.check_out, "changed", [101])):
+        result = job(t)
+        out = str(tmp_path / folder)
+        commit(result, out)
+        assert sorted(p.name for p in (tmp_path / folder).iterdir()) == sorted([folder, "verdicts"])
+        assert [r.attendance_id for r in spark.read.parquet(f"{out}/{folder}/attendance").collect()] == ids
+        after = committed(result, out).tables["attendance"].collect()
+        assert sorted(r.attendance_id for r in after) == sorted({100, 101, 102, *ids})
+        assert sorted(map(str, after)) == sorted(map(str, result.tables["attendance"].collect()))
+
+
+def test_renewals_of_a_plan_that_is_gone_name_it(spark):
+    lost = base(spark).subscriptions.withColumn("plan_id", F.lit(77))
+    t = base(spark, subscriptions=lost, change_requests=req(spark, [("renew", {"member_id": 1}), ("renew", {"member_id": 1, "plan_id": 1})]))
+    got = [(r.accepted, r.reason, r.plan_id, r.prior_subscription_id) for r in fd.renew_subscriptions(t, T).verdicts.collect()]
+    assert got == [(False, "plan", 77, 10), (True, None, 1, 10)]
+
+
 def test_register_first_claims_win(spark):
     t = base(spark, change_requests=req(spark, [
         ("register", {"full_name": "N1", "phone": " 0900 ", "email": "", "plan_id": 2}),
