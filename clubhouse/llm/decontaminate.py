@@ -10,13 +10,22 @@ their words are compared one by one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubhouse.llm.rows import boxed, let, unboxed, written
 
-#: Each mask has six ones. Together they meet most windows with one or two changed words in ten.
-MASKS = ("111111", "1101100101", "1010011011")
+#: Masks by the least number of words an item has to have for them. However a fifth of an item's words
+#: is changed, one of its masks fits between the changes. Longer items allow more ones and so fewer chance hits.
+MASKS = {
+    1: ("1",), 2: ("11",), 3: ("111",), 4: ("1111",),
+    5: ("1111", "11101", "11011", "10111"),
+    10: ("11111", "111011", "11010011"),
+    20: ("1111011", "110010111", "11101101"),
+}
+_ALL_MASKS = tuple(dict.fromkeys(mask for masks in MASKS.values() for mask in masks))
 #: Words of an item compared around a hit, and the share of them that must be equal.
 OVERLAP_WORDS = 20
 MIN_EQUAL = 0.8
@@ -30,14 +39,20 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(rows: DataFrame, words: str, keep: str) -> DataFrame:
-    """One row for each window and mask: ``keep``, the joint hash of the mask and its words, and the window's place.
-    The hashes are computed beside the exploded places, not in a lambda, so they run as generated code."""
+def _seeds(rows: DataFrame, words: str, keep: str, masks: dict[str, Column]) -> DataFrame:
+    """One row for each window and mask whose condition holds: ``keep``, the joint hash of the mask and its words, and
+    the window's place. The hashes are computed beside the exploded places, not in a lambda, so they run as generated code."""
     size = F.size(words)
     placed = rows.select(keep, words, F.explode(F.when(size > 0, F.sequence(F.lit(0), size - 1))).alias("at"))
-    hashes = [F.when(F.col("at") + len(mask) <= size, F.xxhash64(
-        F.lit(n), *[F.get(words, F.col("at") + i) for i, one in enumerate(mask) if one == "1"])) for n, mask in enumerate(MASKS)]
-    return placed.select(keep, "at", F.explode(F.array(*hashes)).alias("seed")).filter("seed is not null")
+    hashes = [F.when(holds & (F.col("at") + len(mask) <= size), F.xxhash64(
+        F.lit(mask), *[F.get(words, F.col("at") + i) for i, one in enumerate(mask) if one == "1"])) for mask, holds in masks.items()]
+    return placed.select(keep, "at", F.posexplode(F.array(*hashes).cast("array<long>")).alias("mask", "seed")).filter("seed is not null")
+
+
+def _item_seeds(items: DataFrame) -> DataFrame:
+    """The seeds of the items, each under the masks for its length."""
+    least = reduce(lambda shorter, n: F.when(F.size("item") >= n, n).otherwise(shorter), sorted(MASKS), F.lit(0))
+    return _seeds(items, "item", "key", {mask: least.isin([n for n, own in MASKS.items() if mask in own]) for mask in _ALL_MASKS})
 
 
 def _places(words: Column, candidates: Column) -> Column:
@@ -61,18 +76,22 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     were ``equal``. Clean documents have an empty list.
 
     An item is found where 80% of 20 consecutive words of it (of all its words, if
-    fewer) stand in the text at the same distances. Items with fewer than six
-    words have no seed and are never found. Null texts are clean; null and
-    repeated items are harmless, and so are repeated documents, each of which
-    gets its own list. An empty benchmark leaves every document clean."""
+    fewer) stand in the text at the same distances. An item of fewer than five
+    words is found wherever all of them stand, even if it is a single word. Null
+    texts are clean; null and repeated items are harmless, and so are repeated
+    documents, each of which gets its own list. An empty benchmark leaves every
+    document clean."""
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item"))
     items = written(items.withColumn("key", F.xxhash64("item_id", "item")).dropDuplicates(["key"]), "benchmark")
-    seeds = written(_seeds(items, "item", "key").withColumnRenamed("at", "item_at"), "benchmark")
-    if seeds.count() <= broadcast_seeds:
+    seeds = written(_item_seeds(items).withColumnRenamed("at", "item_at"), "benchmark")
+    counts = {_ALL_MASKS[r["mask"]]: r["count"] for r in seeds.groupBy("mask").count().collect()}
+    seeds = seeds.drop("mask")
+    if sum(counts.values()) <= broadcast_seeds:
         seeds = F.broadcast(seeds)
 
     rows = boxed(docs, text=F.coalesce(text_col, F.lit("")), body=F.xxhash64(F.coalesce(text_col, F.lit(""))))
-    hits = (_seeds(rows.select("body", word_hashes(F.col("text")).alias("words")), "words", "body").join(seeds, "seed")
+    hits = (_seeds(rows.select("body", word_hashes(F.col("text")).alias("words")), "words", "body", {mask: F.lit(True) for mask in counts})
+            .join(seeds, "seed")
             .select("body", "key", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     candidates = hits.join(items, "key").groupBy("body").agg(F.collect_list(F.struct("item_id", "item", "shift")).alias("candidates"))
     joined = rows.join(candidates, "body", "left")

@@ -1,6 +1,7 @@
 """Operators that link rows, against brute force, on small rows made up for the tests."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -96,6 +97,22 @@ def test_benchmark_items_are_found_despite_changed_words(spark):
     assert decontaminate.benchmark_overlaps(docs, benchmark.limit(0)).filter(F.size("overlaps") > 0).count() == 0
 
 
+@pytest.mark.parametrize("n", range(1, decontaminate.OVERLAP_WORDS + 1))
+def test_a_mask_fits_between_any_changes_of_a_fifth_of_the_words(n):
+    masks = decontaminate.MASKS[max(least for least in decontaminate.MASKS if least <= n)]
+    seeds = [{at + i for i, one in enumerate(mask) if one == "1"} for mask in masks for at in range(n - len(mask) + 1)]
+    assert all(any(seed.isdisjoint(changed) for seed in seeds) for changed in combinations(range(n), n // 5))
+
+
+def test_short_items_and_items_with_every_fifth_word_changed_are_found(spark):
+    # Made-up words: item n has n words.
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in (1, 2, 3, 4, 5, 6, 7, 10, 20, 45)}
+    rows = [(n, " ".join(["before", *(f"changed{i}" if i % 5 == 4 else w for i, w in enumerate(item)), "after"])) for n, item in items.items()]
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    got = decontaminate.benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {r.doc_id: [tuple(o) for o in r.overlaps] for r in got} == {n: [(n, 1, min(n, 20), min(n, 20) - min(n, 20) // 5)] for n in items}
+
+
 def test_conversations_are_rebuilt_from_quotes(spark):
     rows = [
         ("a", 1, "Shall we meet\non Friday?"),
