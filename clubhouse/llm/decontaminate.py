@@ -5,7 +5,8 @@ are hashed together and those under its zeros are ignored, so a changed word
 that falls on a zero does not hide a match. All windows of the benchmark items
 are hashed under every mask, and so are those of the documents. Where two
 hashes meet, item and document are laid over each other at that place and
-their words are compared one by one.
+the words around it are compared one by one. Each meeting is a row of its own
+with a bounded piece of the document, however many there are in one document.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ _ALL_MASKS = tuple(dict.fromkeys(mask for masks in MASKS.values() for mask in ma
 #: Words of an item compared around a hit, and the share of them that must be equal.
 OVERLAP_WORDS = 20
 MIN_EQUAL = 0.8
-#: Seeds (24 bytes each) up to this number go to every executor; more are joined by a shuffle.
+#: Words of a document that are kept in one row, with those around them, while the hits in them are checked.
+PIECE_WORDS = 256
+#: Seeds (24 bytes each) up to this number go to every executor, as do the places of pieces with hits; more are joined by a shuffle.
 BROADCAST_SEEDS = 1_000_000
 
 
@@ -55,17 +58,36 @@ def _item_seeds(items: DataFrame) -> DataFrame:
     return _seeds(items, "item", "key", {mask: least.isin([n for n, own in MASKS.items() if mask in own]) for mask in _ALL_MASKS})
 
 
-def _places(words: Column, candidates: Column) -> Column:
-    """The candidates that hold: the item is laid over the text and the best stretch of it is counted."""
-    def compared(c: Column) -> Column:
-        item, shift = c.getField("item"), c.getField("shift")
-        span = F.least(F.size(item), F.lit(OVERLAP_WORDS))
-        same = F.transform(item, lambda word, i: F.when((i + shift >= 0) & (F.get(words, F.greatest(i + shift, F.lit(0))) == word), 1).otherwise(0))
-        best = F.array_max(F.transform(F.sequence(F.lit(1), F.size(item) - span + 1),
-                                       lambda start: F.size(F.filter(F.slice(same, start, span), lambda one: one == 1))))
-        return F.struct(c.getField("item_id").alias("item_id"), shift.alias("word"), span.alias("compared"), best.alias("equal"))
-
-    return F.sort_array(F.filter(F.transform(candidates, compared), lambda o: o.getField("equal") >= o.getField("compared") * MIN_EQUAL))
+def _equal_words(words: Column, at: Column, item: Column, item_at: Column) -> Column:
+    """The item's word ``item_at`` is laid over word ``at``: how many words are equal in the best stretch around it.
+    Equal words are the ones of a binary number, of which every stretch is a part."""
+    near = OVERLAP_WORDS - 1
+    equal = F.aggregate(F.sequence(F.lit(-near), F.lit(near)), F.lit(0).cast("long"), lambda bits, i: bits * 2 + F.when(
+        F.get(words, at + i) == F.get(item, item_at + i), 1).otherwise(0))
+    stretches = [F.lit((1 << OVERLAP_WORDS) - 1 << i).cast("long") for i in range(OVERLAP_WORDS)]
+    return let(equal, lambda bits: F.greatest(*[F.bit_count(bits.bitwiseAND(stretch)) for stretch in stretches]))
+
+
+def _overlaps(rows: DataFrame, hits: DataFrame, items: DataFrame, broadcast_pieces: int) -> DataFrame:
+    """(body, overlaps) for every text with hits (body, at, key, item_at) that hold.
+
+    A stretch with enough equal words has a seed in it, so it is enough to look
+    at the stretches around each hit."""
+    near = OVERLAP_WORDS - 1
+    hits = hits.withColumn("piece", F.expr(f"at div {PIECE_WORDS}").cast("int"))
+    start = F.greatest(F.col("piece") * PIECE_WORDS - near, F.lit(0))
+    wanted = hits.groupBy("body").agg(F.collect_set("piece").alias("pieces"))
+    if (wanted.agg(F.sum(F.size("pieces"))).first()[0] or 0) <= broadcast_pieces:
+        wanted = F.broadcast(wanted)
+    pieces = (rows.join(wanted, "body")
+              .select("body", word_hashes(F.col("text")).alias("words"), F.explode("pieces").alias("piece"))
+              .select("body", "piece", F.slice("words", start + 1, F.lit(PIECE_WORDS + 2 * near)).alias("words")).dropDuplicates(["body", "piece"]))
+    checked = hits.join(pieces, ["body", "piece"]).join(items, "key").select(
+        "body", "key", "item_id", (F.col("at") - F.col("item_at")).alias("word"), F.least(F.size("item"), F.lit(OVERLAP_WORDS)).alias("compared"),
+        _equal_words(F.col("words"), F.col("at") - start, F.col("item"), F.col("item_at")).alias("equal"))
+    held = checked.filter(F.col("equal") >= F.col("compared") * MIN_EQUAL).groupBy("body", "key", "word").agg(
+        F.first("item_id").alias("item_id"), F.first("compared").alias("compared"), F.max("equal").alias("equal"))
+    return held.groupBy("body").agg(F.sort_array(F.collect_list(F.struct("item_id", "word", "compared", "equal"))).alias("found"))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
@@ -91,10 +113,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
 
     rows = boxed(docs, text=F.coalesce(text_col, F.lit("")), body=F.xxhash64(F.coalesce(text_col, F.lit(""))))
     hits = (_seeds(rows.select("body", word_hashes(F.col("text")).alias("words")), "words", "body", {mask: F.lit(True) for mask in counts})
-            .join(seeds, "seed")
-            .select("body", "key", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
-    candidates = hits.join(items, "key").groupBy("body").agg(F.collect_list(F.struct("item_id", "item", "shift")).alias("candidates"))
-    joined = rows.join(candidates, "body", "left")
+            .join(seeds, "seed").select("body", "at", "key", "item_at").distinct())
+    joined = rows.join(_overlaps(rows, written(hits, "benchmark"), items, broadcast_seeds), "body", "left")
     none = F.array().cast("array<struct<item_id:%s,word:int,compared:int,equal:int>>" % dict(items.dtypes)["item_id"])
-    return unboxed(joined, docs.columns, overlaps=F.when(F.col("candidates").isNull(), none).otherwise(
-        let(word_hashes(F.col("text")), lambda words: _places(words, F.col("candidates")))))
+    return unboxed(joined, docs.columns, overlaps=F.coalesce("found", none))

@@ -113,6 +113,16 @@ def test_short_items_and_items_with_every_fifth_word_changed_are_found(spark):
     assert {r.doc_id: [tuple(o) for o in r.overlaps] for r in got} == {n: [(n, 1, min(n, 20), min(n, 20) - min(n, 20) // 5)] for n in items}
 
 
+def test_a_phrase_of_many_items_may_be_frequent_in_a_text(spark):
+    """The words of all items that meet the text would take more than 2 GB if they were gathered in one row."""
+    phrase = "which of the following is most likely"
+    items = [f"{phrase} " + " ".join(f"i{n}w{i}" for i in range(1000)) for n in range(300)]
+    text = " ".join(f"{phrase} " + " ".join(f"t{n}w{i}" for i in range(20)) for n in range(1000))
+    docs = spark.createDataFrame([(1, text), (2, f"{text} {items[7]}")], "doc_id long, text string")
+    got = decontaminate.benchmark_overlaps(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {r.doc_id: [tuple(o) for o in r.overlaps] for r in got} == {1: [], 2: [(7, 27_000, 20, 20)]}
+
+
 def test_conversations_are_rebuilt_from_quotes(spark):
     rows = [
         ("a", 1, "Shall we meet\non Friday?"),
