@@ -4,7 +4,10 @@ A text is cut into sentences, which are reduced to their words. Known licence
 sentences have identifiers; a rule is an ordered list of identifiers that
 together stand for a licence. The identifiers found in a text, in its order,
 are matched against the rules, longest rule first, so that a full licence text
-is one finding and a bare notice another.
+is one finding and a bare notice another. Notices are worded in many ways ("this
+project is released under the terms of the ..."), so they are first reduced to
+"licensed under" and the licence's name; SPDX tags become sentences, and the
+holder named in a BSD licence becomes "the copyright holder".
 """
 
 from __future__ import annotations
@@ -50,6 +53,64 @@ SENTENCES = {
     "cc-by-work": "This work is licensed under a Creative Commons Attribution 4.0 International License",
 }
 
+#: The names that notices use for each licence, by SPDX identifier. "The", "licence" for "license" and punctuation do not matter.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License", "Apache 2.0", "Apache 2 License",
+                   "Apache Software License 2.0", "Apache Software License, Version 2.0"],
+    "MIT": ["MIT License", "MIT", "MIT/Expat License", "Expat License"],
+    "ISC": ["ISC License", "ISC"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "BSD 2-Clause", "2-Clause BSD License", "Simplified BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "BSD 3-Clause", "3-Clause BSD License", "New BSD License", "Modified BSD License", "Revised BSD License",
+                     'BSD 3-Clause "New" or "Revised" License'],
+    "0BSD": ["Zero-Clause BSD License", "BSD Zero Clause License", "0BSD License"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License v2.0", "MPL 2.0", "MPLv2"],
+    "EPL-1.0": ["Eclipse Public License, Version 1.0", "Eclipse Public License 1.0", "Eclipse Public License v1.0", "EPL 1.0"],
+    "EPL-2.0": ["Eclipse Public License, Version 2.0", "Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License v. 2.0", "EPL 2.0"],
+    "CC0-1.0": ["CC0 1.0 Universal", "CC0 1.0", "CC0", "Creative Commons Zero v1.0 Universal", "Creative Commons CC0 1.0 Universal License"],
+    "Unlicense": ["Unlicense"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "Zlib": ["zlib License"],
+}
+_CC_TERMS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+for _terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+    _long = "-".join(_CC_TERMS[t] for t in _terms.split("-"))
+    for _version, _port in (("4.0", "International"), ("3.0", "Unported")):
+        NAMES[f"CC-{_terms}-{_version}"] = [f"{name}{end}" for name in (f"CC {_terms} {_version}", f"Creative Commons {_long} {_version}", f"Creative Commons {_long} {_version} {_port}")
+                                            for end in ("", " License")]
+
+#: The GNU licences: short name, long name and versions.
+_GNU = [("GPL", "General Public License", ("2.0", "3.0")), ("LGPL", "Lesser General Public License", ("2.1", "3.0")), ("AGPL", "Affero General Public License", ("3.0",))]
+_GNU_RULES = []
+for _short, _long, _versions in _GNU:
+    for _version in _versions:
+        _brief = _version.removesuffix(".0")
+        _names = [f"{name}{between}{v}" for name in (f"GNU {_long}", _long, f"GNU {_short}", _short) for between in (" ", ", version ", " v") for v in {_version, _brief}]
+        _names += [f"{gnu}{_short}v{v}" for gnu in ("", "GNU ") for v in {_version, _brief}]
+        NAMES[f"{_short}-{_version}-only"] = [f"{name}{end}" for name in _names for end in ("", " only", " License")]
+        NAMES[f"{_short}-{_version}-or-later"] = [f"{name}{end}" for name in _names for end in (" or later", " or newer", " or any later version", " or (at your option) any later version")]
+        for _n, _mark in enumerate(",;"):
+            _head = f"you can redistribute it and/or modify it under the terms of the GNU {_long} as published by the Free Software Foundation{_mark}"
+            for _end, _tail in (("or-later", f"either version {_brief} of the License, or (at your option) any later version"), ("only", f"version {_brief} of the License"), ("only", f"version {_brief}")):
+                _name = f"{_short}-{_version}-{_end}-header-{_n}-{len(_tail)}"
+                SENTENCES[_name] = f"{_head} {_tail}"
+                _GNU_RULES += [(f"{_short}-{_version}-{_end}", [free, _name]) for free in ("gpl-free", "library-free", "software-free")]
+                _GNU_RULES.append((f"{_short}-{_version}-{_end}", [_name]))
+
+SENTENCES |= {
+    "library-free": "This library is free software",
+    "software-free": "This software is free software",
+    "mpl-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the "
+                 "above copyright notice and this permission notice appear in all copies",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the "
+                     "above copyright notice and this permission notice appear in all copies",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "unlicense": "This is free and unencumbered software released into the public domain",
+}
+_NAMED = {f"{license_id} named {n}": (license_id, text) for license_id, names in NAMES.items() for n, text in enumerate(
+    [f"SPDX-License-Identifier {i}" for i in {license_id, license_id.removesuffix("-only")}] + [f"Licensed under {name}" for name in [*names, license_id]])}
+SENTENCES |= {name: text for name, (_, text) in _NAMED.items()}
+
 #: Rules as (SPDX identifier, sentence identifiers in order).
 RULES = [
     ("Apache-2.0", ["apache-notice-long", "apache-comply", "apache-copy", "apache-as-is", "apache-see"]),
@@ -66,6 +127,13 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-4.0", ["cc-by-work"]),
+    ("MPL-2.0", ["mpl-header"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-and"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Unlicense", ["unlicense"]),
+    *_GNU_RULES,
+    *[(license_id, [name]) for name, (license_id, _) in _NAMED.items()],
 ]
 
 _WORDS = re.compile(r"[^\W_]+")
@@ -73,9 +141,24 @@ _WORDS = re.compile(r"[^\W_]+")
 _ENDS = re.compile(r"[.;:!?]+(?=\s)|\n(?:[^\w\n]*\n)+")
 
 
+#: A notice in its words: who is licensed, the licence's name, and where to read more.
+_NOTICE = re.compile(r"(?:(?:\w+ ){1,8}?(?:is|are) )?(?:(?:dual|made|freely|open|source|also) )*(?:licensed|released|distributed|available|published|provided) "
+                     r"under (?:the )?(?:terms (?:and conditions )?of )?(?:(?:the|a|an) )?(.+?)(?: (?:see|which) .*)?")
+_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+() \t-]+)", re.IGNORECASE)
+_HOLDER = re.compile(r"(Neither[\W_]+the[\W_]+names?[\W_]+of\b).{1,300}?\b(nor[\W_]+the[\W_]+names[\W_]+of[\W_]+)(?:(?:its|their|any|other)[\W_]+)*contributors", re.IGNORECASE | re.DOTALL)
+
+
 def normalized(sentence: str) -> str:
-    """A sentence's words in lower case."""
-    return " ".join(_WORDS.findall(sentence.lower()))
+    """A sentence's words in lower case; notices in one wording."""
+    words = " ".join(_WORDS.findall(sentence.lower())).replace("licence", "license")
+    notice = _NOTICE.fullmatch(words) if " under " in words else None
+    return f"licensed under {notice[1]}" if notice else words
+
+
+def _tagged(tag: re.Match) -> str:
+    """A sentence for each licence of an SPDX expression."""
+    ids = [i for i in re.sub(r"\bWITH\s+\S+", " ", tag[1]).replace("(", " ").replace(")", " ").split() if i not in ("AND", "OR")]
+    return "\n\n" + "".join(f"SPDX-License-Identifier {re.sub(r'[+]$', '-or-later', i)}\n\n" for i in ids)
 
 
 class LicenseRules:
@@ -96,13 +179,14 @@ class LicenseRules:
         while text:
             if len(text) <= self.longest:
                 first = _WORDS.search(text)
-                if first and first[0].lower() in self.first_words and (found := self.ids.get(normalized(text))) is not None:
+                if first and (first[0].lower() in self.first_words or " under" in text) and (found := self.ids.get(normalized(text))) is not None:
                     return found
             text = text.partition("\n")[2] if len(text) <= self.longest else text[-self.longest:].partition("\n")[2]
         return None
 
     def find(self, text: str) -> list[tuple[str, int]]:
         """(licence, number of sentences matched) for every match, in the text's order."""
+        text = _HOLDER.sub(r"\1 the copyright holder \2its contributors", _TAG.sub(_tagged, text))
         found = [i for s in _ENDS.split(text + "\n") if (i := self._sentence(s)) is not None]
         out, at = [], 0
         while at < len(found):
@@ -117,7 +201,11 @@ def licenses(text: Column, sentences: dict[str, str] = SENTENCES, rules: list[tu
     """All licences found in each text, in order and with repeats: the ``license`` and
     the number of ``sentences`` that named it. Texts without any, null texts
     included, have an empty list. Sentences of a licence that complete no rule
-    are not reported."""
+    are not reported.
+
+    The licences covered are those of ``NAMES``: Apache, MIT, ISC, BSD, MPL, EPL,
+    GPL, LGPL, AGPL, Creative Commons 3.0 and 4.0, CC0, Unlicense, Boost and zlib,
+    by notice or SPDX tag, and most of them by their text or header as well."""
     @F.arrow_udf("array<struct<license string, sentences int>>")
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = LicenseRules(sentences, rules)

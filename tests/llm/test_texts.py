@@ -152,6 +152,26 @@ def test_languages_without_training_rows(spark):
     assert got.p.lang == languages.UNKNOWN
 
 
+@pytest.mark.parametrize("text, want", [
+    ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", ["MIT"]),
+    ("// SPDX-License-Identifier: GPL-2.0+\nint main() {}", ["GPL-2.0-or-later"]),
+    ("/* SPDX-License-Identifier: (MIT OR Apache-2.0) */\ncode", ["MIT", "Apache-2.0"]),
+    ("# SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note\n", ["GPL-2.0-only"]),
+    ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free "
+     "Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.", ["LGPL-2.1-or-later"]),
+    ("Foo is released under the GNU Affero General Public License v3.0.", ["AGPL-3.0-only"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", ["MPL-2.0"]),
+    ("Distributed under the ISC licence.", ["ISC"]),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at\nhttps://www.eclipse.org/", ["EPL-2.0"]),
+    ("Released under CC0 1.0 Universal.", ["CC0-1.0"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+    (". ".join(licenses.SENTENCES[s] for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")).replace("the copyright holder", "Google Inc."), ["BSD-3-Clause"]),
+    ("This is not licensed under the MIT License.", []), ("It was hidden under the bridge.", []),
+])
+def test_usual_notices_and_tags_name_their_licence(text, want):
+    assert [name for name, _ in licenses.LicenseRules(licenses.SENTENCES, licenses.RULES).find(text)] == want
+
+
 def test_licence_rules_in_order(spark):
     s = licenses.SENTENCES
     apache = (f"# Licence\n# {s['apache-notice-long']};\n# {s['apache-comply']}.\n# You may obtain a copy of the License at\n#\n"
