@@ -32,8 +32,11 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    return simhash.near_duplicates(docs).filter(F.col("doc_id") == F.col("component_id")).select(*docs.columns)
+    """The first document of each group of near copies. Rows are numbered, so that
+    one row stays even where ids are missing or repeated; missing ids come last."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    found = simhash.near_duplicates(docs.withColumn("_row", row), id_col="_row")
+    return found.filter(F.col("_row.number") == F.col("component_id.number")).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
