@@ -18,8 +18,12 @@ from clubhouse.llm.rows import written
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that can be told; ``lang`` becomes the language found.
-    Texts without letters go. The model learns from the table's own labels."""
-    found = docs.withColumn("_found", languages.fit(docs).predict(F.col("text")).getField("lang"))
+    Texts without letters go. The model learns from the table's own labels; if there
+    are none, all texts with letters stay as they are."""
+    model = languages.fit(docs)
+    if not model.names:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", model.predict(F.col("text")).getField("lang"))
     return found.filter(F.col("_found") != languages.UNKNOWN).withColumn("lang", F.col("_found")).select(*docs.columns)
 
 
