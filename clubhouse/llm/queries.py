@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubhouse.llm import byte_bpe, decontaminate, languages, licenses, line_dedup, sharding, simhash, token_files
+from clubhouse.llm import byte_bpe, decontaminate, languages, licenses, line_dedup, sentence_pieces, sharding, simhash, token_files
 from clubhouse.session import fresh_dir
 
 
@@ -31,6 +31,15 @@ def byte_bpe_round_trip(spark: SparkSession, root: str, tokenizers: str | None =
                           F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
 
 
+def sentence_piece_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's SentencePiece ids, end id included, and of the text decoded from them."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    encoded = _documents(spark, root, "text").select("doc_id", sentence_pieces.encode(F.col("text"), model, end_id=2).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                          F.sha2(sentence_pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Each document with the benchmark items found in it."""
     found = decontaminate.benchmark_overlaps(_documents(spark, root, "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
