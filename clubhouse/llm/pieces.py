@@ -18,25 +18,25 @@ class PieceEncoder:
     up by Arrow's hash functions. Once it takes ``limit`` bytes it starts anew,
     which bounds it for any corpus."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 64_000_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 32_000_000):
         self.encode, self.limit = encode, limit
         self._forget()
 
     def _forget(self) -> None:
         self.known = pa.array([], pa.string())
-        self.ids, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def _rows(self, pieces: pa.Array) -> np.ndarray:
         """The place of each of some distinct pieces in the table, new ones added."""
         rows = pc.index_in(pieces, value_set=self.known)
         new = pieces.filter(rows.is_null())
-        rows = rows.fill_null(-1).to_numpy().astype(np.int64)
+        rows = rows.fill_null(-1).to_numpy().copy()
         if len(new):
             rows[rows < 0] = len(self.known) + np.arange(len(new))
             ids, sizes = self.encode(new.to_pylist())
             self.known = pa.concat_arrays([self.known, new])
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-            self.sizes = np.concatenate([self.sizes, sizes])
+            self.starts = np.concatenate([self.starts, (len(self.ids) + np.cumsum(sizes) - sizes).astype(np.int32)])
+            self.sizes = np.concatenate([self.sizes, sizes.astype(np.int32)])
             self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
         return rows
 
@@ -48,7 +48,7 @@ class PieceEncoder:
         found = pieces.dictionary_encode()
         rows = self._rows(found.dictionary)[found.indices.to_numpy()]
         sizes = self.sizes[rows]
-        ends = np.cumsum(sizes)
+        ends = np.cumsum(sizes, dtype=np.int64)
         places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[rows] - (ends - sizes), sizes)
         before = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
         return self.ids[places], np.diff(before)

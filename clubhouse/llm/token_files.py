@@ -20,7 +20,6 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
-from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clubhouse.llm.pieces import PieceEncoder, flat, small_batches
+from clubhouse.llm.pieces import PieceEncoder, small_batches
 
 #: Ids in a block, a multiple of eight.
 BLOCK_IDS = 1 << 16
@@ -75,7 +74,7 @@ def write_tokens(docs: DataFrame, path: str, encoder: Callable[[], Callable[[lis
         encode, before = encoder(), 0
         for batch in batches:
             at = 0
-            for texts in small_batches(batch.column("text")):
+            for texts in small_batches(batch.column("text"), chars=4_000_000):
                 ids, sizes = encode(texts)
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 index, data = pack(ids)
@@ -115,6 +114,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return read.join(starts, "part").select("doc_id", (F.col("first") + F.col("offset")).alias("start"), "ids")
 
 
+#: A word of these letters, with or without a comma or full stop, has the same tokens as the word in lower case and its mark.
+_PLAIN = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[,.]?$"
+
+
 @cache
 def _words(definition: str) -> PieceEncoder:
     """The ids of single words. A Python worker keeps them from task to task."""
@@ -122,42 +125,49 @@ def _words(definition: str) -> PieceEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
     vocabulary = tokenizer.get_vocab()
     ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
     ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def encoded(pieces: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def encoded(pieces: list[str], at_once: int = 16) -> list[np.ndarray]:
+        # The library returns much more than ids, so it gets a few pieces at a time.
+        return [np.array(e.ids, np.int32) for at in range(0, len(pieces), at_once)
+                for e in tokenizer.encode_batch_fast(pieces[at:at + at_once], add_special_tokens=False)]
 
-    def words(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        plain = [p.isalpha() and p.lower().isalpha() and is_normalized("NFC", p) for p in pieces]
-        order = sorted(range(len(pieces)), key=plain.__getitem__)
-        split = len(pieces) - sum(plain)
-        single = encoded([pieces[i] for i in order[:split]])
-        several = encoded([" ".join(pieces[i] for i in order[at:at + 1000]) for at in range(split, len(order), 1000)])
-        word_ids = np.concatenate([np.zeros(0, np.int32), *several])
-        word_sizes = np.diff(np.flatnonzero(ends_word[word_ids]), prepend=-1)
-        ids, sizes = np.concatenate([*single, word_ids]), np.concatenate([np.fromiter(map(len, single), np.int64, split), word_sizes])
-        starts, back = np.cumsum(sizes) - sizes, np.argsort(order)
-        places = np.arange(len(ids)) + np.repeat(starts[back] - (np.cumsum(sizes[back]) - sizes[back]), sizes[back])
-        return ids[places], sizes[back]
+    def stems(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Lower-case words of letters, many at a time. The end marks tell their ids apart."""
+        ids = np.concatenate([np.zeros(0, np.int32), *encoded([" ".join(words[at:at + 1000]) for at in range(0, len(words), 1000)])])
+        return ids, np.diff(np.flatnonzero(ends_word[ids]), prepend=-1)
 
-    return PieceEncoder(words, limit=300_000)
+    known, marks = PieceEncoder(stems), encoded([",", "."])
+
+    def words(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        given = pa.array(pieces, pa.string())
+        plain = pc.match_substring_regex(given, _PLAIN).to_numpy(zero_copy_only=False)
+        letters = given.filter(pa.array(plain))
+        ids, sizes = known(pc.utf8_lower(pc.utf8_rtrim(letters, ",.")), np.ones(len(letters), np.int64))
+        for mark, own in zip(",.", marks):
+            marked = pc.ends_with(letters, mark).to_numpy(zero_copy_only=False)
+            ids, sizes = np.insert(ids, np.cumsum(sizes)[marked], own[0]), sizes + marked
+        others = encoded([piece for piece, is_plain in zip(pieces, plain.tolist()) if not is_plain], 10_000)
+        all_sizes = np.zeros(len(pieces), np.int64)
+        all_sizes[plain], all_sizes[~plain] = sizes, np.fromiter(map(len, others), np.int64, len(others))
+        of_plain = np.repeat(plain, all_sizes)
+        all_ids = np.zeros(len(of_plain), np.int32)
+        all_ids[of_plain], all_ids[~of_plain] = ids, np.concatenate([np.zeros(0, np.int32), *others])
+        return all_ids, all_sizes
+
+    return PieceEncoder(words)
 
 
 def word_tokenizer(definition: str) -> Callable[[], Callable[[list[str]], tuple[np.ndarray, np.ndarray]]]:
     """An encoder for ``write_tokens`` from the JSON text of a tokenizer that drops
     white space and marks word ends, as the ``tokenizers`` library encodes without
     adding special tokens. No token crosses a space or line end, so texts are cut
-    there and every distinct word is encoded once. Words of letters alone go to
-    the library many at a time, and the end marks tell their ids apart."""
-    def parts(piece: str) -> list[str]:
-        """A word and its comma or full stop; ASCII words in lower case, as the tokenizer has them."""
-        word, mark = (piece[:-1], piece[-1]) if piece[-1:] in (",", ".") and piece[-2:-1].isalpha() else (piece, "")
-        return [word.lower() if word.isascii() and word.isalpha() else word, mark]
-
+    there and every distinct word is encoded once."""
     def make() -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
-        pieces = PieceEncoder(lambda new: _words(definition)(*flat([parts(p) for p in new])), limit=150_000)
+        pieces = _words(definition)
 
         def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
             split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
