@@ -41,10 +41,8 @@ def _processor(definition: bytes) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=definition)
 
 
-@cache
 def _words(definition: bytes) -> PieceEncoder:
-    """The ids of marked words, given without their first marker. A Python worker keeps
-    them from task to task."""
+    """The ids of marked words, given without their first marker."""
     model = _processor(definition)
     mark = [model.piece_to_id(MARK)]
 
@@ -68,7 +66,7 @@ def encode(text: Column, definition: bytes, end_id: int | None = None) -> Column
         encoder, marked_words = _words(definition), re.compile(f"{MARK}({MARK}*[^{MARK}]*)").findall
         for texts in batches:
             found, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-            for group in small_batches(texts, chars=8_000_000):
+            for group in small_batches(texts, chars=2_000_000):
                 own, counts = encoder(*flat([marked_words(MARK + t.replace(" ", MARK)) if t else [] for t in group]))
                 if end_id is not None:
                     own, counts = np.insert(own, np.cumsum(counts), end_id), counts + 1
