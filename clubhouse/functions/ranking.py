@@ -64,3 +64,23 @@ def grouped_positions(df: DataFrame, group: str, order: list[Column | str], name
     joined = ranked.join(offsets, (F.col("_pid") == F.col("_opid")) & F.col(group).eqNullSafe(F.col("_ogroup")))
     return (joined.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("bigint"))
             .drop("_mid", "_pid", "_first", "_off", "_opid", "_ogroup"))
+
+
+def latest_before(df: DataFrame, group: str, order: str, values: dict[str, Column], partitions: int | None = None) -> DataFrame:
+    """Add to each row, for every entry of ``values``, the latest value that is not null
+    on an earlier row of its ``group`` by ``order`` (unique in a group). Null if none.
+
+    Rows are range-partitioned on (group, order), so a very large group spreads
+    over several partitions; what earlier partitions know of a group comes from
+    one small row for each partition and group."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = materialize(df.withColumns({f"_v_{name}": value for name, value in values.items()})
+                       .repartitionByRange(n, group, order).withColumn("_pid", F.spark_partition_id()))
+    found = rows.groupBy("_pid", group).agg(*[F.max(F.when(F.col(f"_v_{name}").isNotNull(), F.struct(order, f"_v_{name}"))).alias(f"_c_{name}")
+                                              for name in values])
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = found.select(F.col("_pid").alias("_cpid"), F.col(group).alias("_cgroup"),
+                           *[F.last(F.col(f"_c_{name}.`_v_{name}`"), ignorenulls=True).over(earlier).alias(f"_c_{name}") for name in values])
+    own = Window.partitionBy("_pid", group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    joined = rows.join(carried, (F.col("_pid") == F.col("_cpid")) & F.col(group).eqNullSafe(F.col("_cgroup")))
+    return joined.select(*df.columns, *[F.coalesce(F.last(f"_v_{name}", ignorenulls=True).over(own), F.col(f"_c_{name}")).alias(name) for name in values])

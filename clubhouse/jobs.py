@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubhouse.operators import business, directory, front_desk, insights, lifecycle, quality, reports
+from clubhouse.operators import business, desk_replay, directory, front_desk, insights, lifecycle, quality, reports
 from clubhouse.plans import database
 from clubhouse.session import fresh_dir
 from clubhouse.sources import requests, tables_io
@@ -271,6 +271,11 @@ def check_out(spark: SparkSession, root: str) -> DataFrame:
     return _commit(spark, front_desk.check_out(_t(spark, root)), "check-out")
 
 
+def front_desk_visits(spark: SparkSession, root: str) -> DataFrame:
+    done = _commit(spark, desk_replay.work_through(_t(spark, root)), "front-desk")
+    return done.filter(done["kind"].isin("check_in", "check_out"))
+
+
 def update_members(spark: SparkSession, root: str) -> DataFrame:
     return _commit(spark, front_desk.update_members(_t(spark, root)), "update-members")
 

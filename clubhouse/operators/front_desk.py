@@ -440,6 +440,8 @@ def update_trainers(t: Tables) -> JobResult:
 # --------------------------------------------------------------------------
 
 DEFAULT_DOMAINS = ("gmail.com", "yahoo.com")
+#: Mail domains whose owners may get an account.
+ACCOUNT_DOMAINS = (*DEFAULT_DOMAINS, "mail.example", "inbox.test", "post.example", "webmail.test", "letters.example")
 
 
 def completed_years(birth: Column, as_of: dt.date) -> Column:
@@ -480,11 +482,11 @@ def validate_signups(t: Tables, as_of: dt.date = AS_OF, domains=DEFAULT_DOMAINS)
             .select("seq", "errors", "first_error", F.col("form_ok").alias("valid")).orderBy("seq"))
 
 
-def onboard_signups(t: Tables, as_of: dt.date = AS_OF) -> JobResult:
+def onboard_signups(t: Tables, as_of: dt.date = AS_OF, domains=ACCOUNT_DOMAINS) -> JobResult:
     """Turn valid sign-ups into accounts, and by role into Active members with
     a 30-day plan-1 subscription or into trainers; a phone, national id or
     email held by an account or an earlier accepted sign-up is refused."""
-    r = signup_errors(requests_of(t, "signup"), as_of)
+    r = signup_errors(requests_of(t, "signup"), as_of, domains)
     r = r.withColumns({"phone": trim_unicode("phone"), "national_id": trim_unicode("national_id"),
                        "email": trim_unicode("email"), "full_name": trim_unicode("full_name"),
                        "role": F.coalesce(trim_unicode("role"), F.lit("Member"))})

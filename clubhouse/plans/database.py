@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clubhouse.defaults import ADMIN_EMAIL, AS_OF, NOW
 from clubhouse.functions.ranking import global_positions
-from clubhouse.operators import directory, front_desk, lifecycle, reports
+from clubhouse.operators import desk_replay, directory, front_desk, lifecycle, reports
 from clubhouse.session import materialize
 from clubhouse.sources import tables_io
 from clubhouse.sources.requests import parse_requests
@@ -73,34 +73,33 @@ def publish_reports(t: Tables, out_dir: str, as_of: dt.date = AS_OF, now: dt.dat
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
-# The order in which request kinds are applied; each step sees the tables
-# the previous steps wrote, so catalogue changes land before the member
-# requests that use them and check-outs see the batch's check-ins.
+# What changes plans, trainers and records of people comes first, one kind after
+# another. The front desk's daily requests then run in their true order.
 PHASES = [
     ("create_plan", front_desk.create_plans), ("update_plan", front_desk.update_plans),
     ("create_trainer", front_desk.create_trainers), ("update_trainer", front_desk.update_trainers),
     ("register", front_desk.register_members), ("signup", front_desk.onboard_signups),
-    ("update_member", front_desk.update_members), ("set_member_status", front_desk.set_member_status),
-    ("renew", front_desk.renew_subscriptions), ("check_in", front_desk.check_in),
-    ("check_out", front_desk.check_out),
+    ("update_member", front_desk.update_members), ("front_desk", desk_replay.work_through),
 ]
 
 
 def apply_change_requests(t: Tables, out_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Apply all eleven kinds of change requests, one kind after another in
-    a fixed dependency order (each kind in ``seq`` order), writing the rows that
-    a step adds and changes to ``out_dir/<step>``, where the next step reads them. Returns one verdict per request: seq, kind,
-    accepted, reason. The final tables are in ``out_dir/final``."""
+    """Apply all eleven kinds of change requests: changes to plans, trainers and
+    people's records kind by kind, then status changes, renewals, check-ins and
+    check-outs together in ``seq`` order. The rows that a step adds and changes
+    are written to ``out_dir/<step>``, where the next step reads them. Returns
+    one verdict per request: seq, kind, accepted, reason. The final tables are
+    in ``out_dir/final``."""
     spark = t.spark
     cur = t.with_parsed_requests(materialize(parse_requests(t.change_requests)))
     verdicts = []
     for i, (kind, job) in enumerate(PHASES):
         step = f"{out_dir}/{i:02d}-{kind}"
         takes_date = job in (front_desk.register_members, front_desk.onboard_signups,
-                             front_desk.renew_subscriptions, front_desk.create_trainers)
+                             front_desk.create_trainers, desk_replay.work_through)
         res = job(cur, as_of) if takes_date else job(cur)
-        v = (res.verdicts.groupBy("seq").agg(F.max("accepted").alias("accepted"), F.first("reason").alias("reason"))
-             .withColumn("kind", F.lit(kind)))
+        v = res.verdicts if "kind" in res.verdicts.columns else res.verdicts.withColumn("kind", F.lit(kind))
+        v = v.select("seq", "kind", "accepted", "reason")
         res = replace(res, verdicts=v)
         lifecycle.commit(res, step)
         cur = lifecycle.committed(res, step).apply_to(cur)
