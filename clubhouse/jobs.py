@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubhouse.operators import business, desk_replay, directory, front_desk, insights, lifecycle, quality, reports
+from clubhouse.operators import business, desk_replay, directory, front_desk, insights, lifecycle, merging, quality, reports
 from clubhouse.plans import database
 from clubhouse.session import fresh_dir
-from clubhouse.sources import requests, tables_io
+from clubhouse.sources import requests, tables_io, visit_table
 from clubhouse.streaming import door
 from clubhouse.tables import Tables
 
@@ -27,6 +27,26 @@ def trainer_utilization(spark: SparkSession, root: str) -> DataFrame:
     return business.trainer_utilization(_t(spark, root))
 
 
+def membership_movement(spark: SparkSession, root: str) -> DataFrame:
+    return business.membership_movement(_t(spark, root))
+
+
+def access_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.access_mismatch(_t(spark, root))
+
+
+def reconcile_gate_visits(spark: SparkSession, root: str) -> DataFrame:
+    return quality.reconcile_gate_visits(_t(spark, root))
+
+
+def merge_member_records(spark: SparkSession, root: str) -> DataFrame:
+    return _commit(spark, merging.merge_member_records(_t(spark, root)), "merge")
+
+
+def load_new_visits(spark: SparkSession, root: str) -> DataFrame:
+    return visit_table.load_new_visits(_t(spark, root), fresh_dir(spark, "visit-table"))
+
+
 def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubhouse.defaults import AS_OF
@@ -73,3 +73,39 @@ def trainer_utilization(t: Tables) -> DataFrame:
                     F.coalesce("visits", F.lit(0)).alias("visits"))
             .withColumn("visits_per_client", F.try_divide(F.col("visits"), F.col("clients")))
             .orderBy("trainer_id", "week_start"))
+
+
+def _month_number(date) -> Column:
+    return F.year(date) * 12 + F.month(date) - 1
+
+
+def membership_movement(t: Tables, as_of: dt.date = AS_OF) -> DataFrame:
+    """Members covered at the end of each month, and how many joined, returned and
+    lapsed since the end of the month before.
+
+    A subscription covers the ends of a run of months. Its first and the month
+    after its last count +1 and -1, added up by member and month, so that a
+    renewal without a gap leaves no trace and a member has a row for each month
+    with a change at most. Months run from the first cover to the last month
+    complete on ``as_of``."""
+    first = _month_number(F.col("start_date"))
+    beyond = _month_number(F.date_add("end_date", 1))  # the first month whose end is not covered
+    subs = t.subscriptions.filter((F.col("status") != "Cancelled") & (F.col("start_date") <= F.col("end_date")))
+    ends = F.when(first < beyond, 1).otherwise(0)
+    steps = (subs.select("member_id", F.inline(F.array(F.struct(first.alias("month"), ends.alias("step")), F.struct(beyond.alias("month"), (-ends).alias("step")))))
+             .groupBy("member_id", "month").agg(F.sum("step").alias("step")))
+    by_month = Window.partitionBy("member_id").orderBy("month")
+    covers = F.sum("step").over(by_month)
+    moves = (steps.select("month", "step", covers.alias("after"), (F.row_number().over(by_month) == 1).alias("is_first"))
+             .groupBy("month").agg(*[F.count_if(c).alias(name) for name, c in {
+                 "joined": (F.col("after") > 0) & (F.col("after") == F.col("step")) & F.col("is_first"),
+                 "returned": (F.col("after") > 0) & (F.col("after") == F.col("step")) & ~F.col("is_first"),
+                 "lapsed": (F.col("after") == 0) & (F.col("step") < 0)}.items()]))
+    complete = _month_number(F.date_add(F.lit(as_of), 1)) - 1
+    months = (subs.agg(F.min(first).alias("start")).filter(F.col("start") <= complete)
+              .select(F.explode(F.sequence("start", complete)).alias("month")))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("joined", "returned", "lapsed")]
+    closing = F.sum(F.col("joined") + F.col("returned") - F.col("lapsed")).over(Window.orderBy("month"))  # one row a month
+    return (months.join(moves, "month", "left").select("month", *counts).withColumn("closing", closing)
+            .select(F.format_string("%04d-%02d", F.expr("month div 12"), F.expr("month % 12 + 1")).alias("month"),
+                    (F.col("closing") - F.col("joined") - F.col("returned") + F.col("lapsed")).alias("opening"), "joined", "returned", "lapsed", "closing"))

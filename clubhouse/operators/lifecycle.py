@@ -27,16 +27,20 @@ from clubhouse.tables import KEYS, Tables, conform
 @dataclass
 class JobResult:
     """What a job decided and what it does to the tables of ``before``: rows it adds,
-    existing rows as they are after it, and tables that it replaces altogether."""
+    existing rows as they are after it, keys of rows it removes, and tables that
+    it replaces altogether."""
 
     verdicts: DataFrame
     before: Tables
     added: dict[str, DataFrame] = field(default_factory=dict)
     changed: dict[str, DataFrame] = field(default_factory=dict)
     replaced: dict[str, DataFrame] = field(default_factory=dict)
+    removed: dict[str, DataFrame] = field(default_factory=dict)
 
     def _after(self, name: str) -> DataFrame:
         rows = self.before.get(name)
+        if name in self.removed:
+            rows = rows.join(self.removed[name], KEYS[name], "left_anti").select(*rows.columns)
         if name in self.changed:
             new = self.changed[name]
             rows = rows.join(new.select(KEYS[name]), KEYS[name], "left_anti").select(*rows.columns).unionByName(conform(new, name))
@@ -45,7 +49,7 @@ class JobResult:
     @property
     def tables(self) -> dict[str, DataFrame]:
         """Every table the job touched, whole, as it is after the job."""
-        return {name: self._after(name) for name in {**self.changed, **self.added}} | self.replaced
+        return {name: self._after(name) for name in {**self.changed, **self.added, **self.removed}} | self.replaced
 
     def apply_to(self, t: Tables) -> Tables:
         return t.with_tables(**self.tables)
@@ -53,11 +57,13 @@ class JobResult:
 
 def commit(result: JobResult, out_dir: str, verdict_name: str = "verdicts") -> DataFrame:
     """Write a result under ``out_dir`` (a new folder): the verdicts, replaced tables
-    under their names, and added and changed rows in folders of their own.
-    Returns the verdicts as written."""
+    under their names, and added and changed rows and the keys of removed ones in
+    folders of their own. Returns the verdicts as written."""
     for folder, tables in (("", result.replaced), ("added/", result.added), ("changed/", result.changed)):
         for name, df in tables.items():
             conform(df, name).write.mode("errorifexists").parquet(f"{out_dir}/{folder}{name}")
+    for name, keys in result.removed.items():
+        keys.write.mode("errorifexists").parquet(f"{out_dir}/removed/{name}")
     result.verdicts.write.mode("errorifexists").parquet(f"{out_dir}/{verdict_name}")
     return result.verdicts.sparkSession.read.parquet(f"{out_dir}/{verdict_name}")
 
@@ -70,7 +76,7 @@ def committed(result: JobResult, out_dir: str) -> JobResult:
         return {name: read.parquet(f"{out_dir}/{folder}{name}") for name in tables}
 
     return JobResult(read.parquet(f"{out_dir}/verdicts"), result.before, stored("added/", result.added),
-                     stored("changed/", result.changed), stored("", result.replaced))
+                     stored("changed/", result.changed), stored("", result.replaced), stored("removed/", result.removed))
 
 
 def max_id(df: DataFrame, key: str) -> int:

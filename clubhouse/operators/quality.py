@@ -19,7 +19,7 @@ from clubhouse.defaults import (
     SUBSCRIPTION_STATUSES, TRAINER_STATUSES, VISIT_STATUSES,
 )
 from clubhouse.functions.components import connected_components
-from clubhouse.functions import trim_unicode, valid_time, wall_seconds
+from clubhouse.functions import trim_unicode, utc_date, valid_time, wall_seconds
 from clubhouse.tables import DOMAIN_TABLES, KEYS, Tables
 
 # Required columns per table (the key column aside).
@@ -285,3 +285,30 @@ def resolve_member_identities(t: Tables) -> DataFrame:
     people = connected_components(keys.join(smallest, "key"), "member_id", "first")
     sizes = people.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return people.join(sizes, "component").select(F.col("node").alias("member_id"), F.col("component").alias("person_id"), "group_size")
+
+
+def access_mismatch(t: Tables, as_of: dt.date = AS_OF) -> DataFrame:
+    """Members whom the front desk refuses although a subscription covers
+    ``as_of``, and members whom it admits without one. The desk looks only at
+    the stored status: Expired and Inactive are refused."""
+    today = F.lit(as_of)
+    cover = (t.subscriptions.filter((F.col("status") != "Cancelled") & (F.col("start_date") <= today)).groupBy("member_id")
+             .agg(F.max("end_date").alias("last_end_date")))
+    refused, covered = F.coalesce(F.col("membership_status").isin("Expired", "Inactive"), F.lit(False)), F.coalesce(F.col("last_end_date") >= today, F.lit(False))
+    problem = F.when(refused & covered, "refused_but_covered").when(~refused & ~covered, "admitted_but_uncovered")
+    return (t.members.join(cover, "member_id", "left").select("member_id", "membership_status", problem.alias("problem"), "last_end_date")
+            .filter("problem is not null"))
+
+
+def reconcile_gate_visits(t: Tables) -> DataFrame:
+    """Dates on which a member has visits at the desk but no entry at the gate, or the
+    reverse, with their number. Covers the dates of the gate's feed. Both
+    sides are counted by member and date before they are compared."""
+    first, last = t.door_events.agg(F.min(utc_date(F.col("ts"))), F.max(utc_date(F.col("ts")))).first()
+    desk = (t.attendance.filter(F.col("check_in_date").between(F.lit(first), F.lit(last))).groupBy("member_id", F.col("check_in_date").alias("date"))
+            .agg(F.count(F.lit(1)).alias("visits")))
+    gate = (t.door_events.filter((F.col("event_type") == "in") & F.col("member_id").isNotNull())
+            .groupBy("member_id", utc_date(F.col("ts")).alias("date")).agg(F.count_distinct("event_id").alias("entries")))
+    return (desk.join(gate, ["member_id", "date"], "full").filter("visits is null or entries is null")
+            .select("member_id", "date", F.when(F.col("entries").isNull(), "no_gate_entry").otherwise("no_desk_visit").alias("problem"),
+                    F.coalesce("visits", "entries").alias("records")))
