@@ -259,7 +259,12 @@ def expiry_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sweep_backfill(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.sweep_backfill(_t(spark, root), fresh_dir(spark, "backfill"))
+    t, work = _t(spark, root), fresh_dir(spark, "backfill")
+    transitions = lifecycle.sweep_backfill(t, work)
+    after = lifecycle.backfilled_tables(t, work)
+    for name in ("subscriptions", "members", "alerts"):
+        after.get(name).write.parquet(f"{work}/final/{name}")
+    return transitions
 
 
 def provision_accounts(spark: SparkSession, root: str) -> DataFrame:

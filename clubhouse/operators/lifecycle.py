@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.errors import AnalysisException
@@ -21,7 +22,7 @@ from clubhouse.defaults import ADMIN_EMAIL, AS_OF, LIVE_SUBSCRIPTION
 from clubhouse.functions import trim_unicode
 from clubhouse.functions.ranking import global_positions
 from clubhouse.session import materialize
-from clubhouse.tables import KEYS, Tables, conform
+from clubhouse.tables import KEYS, SCHEMAS, Tables, conform
 
 
 @dataclass
@@ -141,79 +142,121 @@ def expiry_sweep(t: Tables, as_of: dt.date = AS_OF, escalate: bool = False) -> J
              .withColumn("alert_type", F.when(F.col("pass_no") == EXPIRED_PASS, "Expired")
                          .when(F.col("pass_no") == URGENT_PASS, "Urgent").otherwise("Warning"))
              .withColumn("days_left", F.when(F.col("pass_no") == EXPIRED_PASS, -1).otherwise(F.col("d")).cast("int")))
+    result = _sweep_result(t, moves.withColumn("as_of", F.lit(as_of)))
+    return replace(result, verdicts=result.verdicts.drop("as_of"))
+
+
+def _sweep_result(t: Tables, moves: DataFrame) -> JobResult:
+    """What some transitions of subscriptions do to the tables. Where a member or a
+    subscription has several, the last one by date and pass counts."""
     held = t.alerts.select("subscription_id", "alert_type").distinct().withColumn("_held", F.lit(True))
     moves = materialize(moves.join(held, ["subscription_id", "alert_type"], "left")
-                  .withColumn("alert_created", F.col("_held").isNull()).drop("_held"))
-    verdicts = moves.select("subscription_id", "member_id", "old_status", "new_status", "alert_type", "days_left",
-                            "alert_created")
-
-    new_subs = (subs.join(moves.select("subscription_id", F.col("new_status").alias("_ns")).distinct(), "subscription_id")
+                        .withColumn("alert_created", F.col("_held").isNull()).drop("_held"))
+    verdicts = moves.select("as_of", "subscription_id", "member_id", "old_status", "new_status", "alert_type", "days_left", "alert_created")
+    order = F.struct("as_of", "pass_no", "subscription_id")
+    new_subs = (t.subscriptions.join(moves.groupBy("subscription_id").agg(F.max_by("new_status", order).alias("_ns")), "subscription_id")
                 .withColumn("status", F.col("_ns")).drop("_ns"))
-    member_status = (moves.groupBy("member_id")
-                     .agg(F.max_by("new_status", F.struct("pass_no", "subscription_id")).alias("_ms")))
+    member_status = moves.groupBy("member_id").agg(F.max_by("new_status", order).alias("_ms"))
     new_members = t.members.join(member_status, "member_id").withColumn("membership_status", F.col("_ms")).drop("_ms")
     created = moves.filter("alert_created").select(
         "subscription_id", "member_id", "alert_type", "days_left", "pass_no",
         alert_message(F.col("alert_type"), F.col("member_id"), F.col("days_left")).alias("message"),
-        F.lit(as_of).alias("alert_date"), F.lit(0).alias("is_read"))
-    new_alerts = number_alerts(created, ["pass_no", "subscription_id"], max_id(t.alerts, "alert_id"), as_of)
+        F.col("as_of").alias("alert_date"), F.lit(0).alias("is_read"))
+    new_alerts = number_alerts(created, ["alert_date", "pass_no", "subscription_id"], max_id(t.alerts, "alert_id"), F.col("alert_date"))
     return JobResult(verdicts, t, added={"alerts": new_alerts}, changed={"subscriptions": new_subs, "members": new_members})
 
 
-BACKFILL_LOG = "as_of date, folder string, tables string"
+def _moves_between(subs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """All transitions that daily sweeps from ``start`` to ``end`` make, in one pass. A
+    subscription has two at most: an Active one is flagged on the first day in the
+    week before its end, and a live one expires on the day after it."""
+    first, last, status = F.lit(start), F.lit(end), F.col("status")
+    flag_day = F.greatest(first, F.date_sub("end_date", 7))
+    flagged = (status == "Active") & (flag_day <= F.least(last, F.col("end_date")))
+    left = F.datediff("end_date", flag_day)
+    urgent = left <= 3
+    expiry_day = F.greatest(first, F.date_add("end_date", 1))
+
+    def move(when: Column, day: Column, old: Column, new: str, alert: Column, days: Column, pass_no: Column) -> Column:
+        return F.when(when, F.struct(day.alias("as_of"), old.alias("old_status"), F.lit(new).alias("new_status"), alert.alias("alert_type"),
+                                     days.cast("int").alias("days_left"), pass_no.alias("pass_no")))
+
+    moves = F.array_compact(F.array(
+        move(flagged, flag_day, status, "Expiring Soon", F.when(urgent, "Urgent").otherwise("Warning"), left,
+             F.when(urgent, URGENT_PASS).otherwise(WARNING_PASS)),
+        move(status.isin(*LIVE_SUBSCRIPTION) & (expiry_day <= last), expiry_day, F.when(flagged, "Expiring Soon").otherwise(status), "Expired",
+             F.lit("Expired"), F.lit(-1), F.lit(EXPIRED_PASS))))
+    return subs.select("subscription_id", "member_id", F.inline(moves))
+
 
+BACKFILL_LOG = "first date, last date, folder string, layers array<string>"
+#: So many layers of changes are merged into one.
+LAYERS = 8
 
-def _backfill_log(spark, work_dir: str) -> dict[dt.date, Row]:
-    """The finished days of a backfill: the folder of a day's verdicts and the one
-    that holds the tables as they were after it (null while nothing had changed)."""
+
+def _newest(t: Tables, layers: list[str]) -> dict[str, DataFrame]:
+    """The rows that some layers of changes hold, each key's from the latest layer that has it."""
+    found = {}
+    for name in ("subscriptions", "members", "alerts"):
+        held = [t.spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/changed/{name}").withColumn("_layer", F.lit(i)) for i, folder in enumerate(layers)]
+        rows = reduce(DataFrame.unionByName, held)
+        latest = rows.groupBy(KEYS[name]).agg(F.max("_layer").alias("_layer"))
+        found[name] = rows.join(latest, [KEYS[name], "_layer"]) if len(layers) > 1 else rows
+    return found
+
+
+def _layered(t: Tables, layers: list[str]) -> Tables:
+    """The tables of ``t`` with all changes of some layers."""
+    return t.with_tables(**JobResult(None, t, changed=_newest(t, layers)).tables) if layers else t
+
+
+def _backfill_log(spark, work_dir: str) -> list[Row]:
+    """The finished spans of days of a backfill, in order: the folder of each span's
+    verdicts, and the layers of changes that lead from the given tables to those after it."""
     try:
-        return {row.as_of: row for row in spark.read.schema(BACKFILL_LOG).parquet(f"{work_dir}/days").collect()}
+        return sorted(spark.read.schema(BACKFILL_LOG).parquet(f"{work_dir}/days").collect())
     except AnalysisException:  # no day has been finished
-        return {}
+        return []
 
 
 def sweep_backfill(t: Tables, work_dir: str, start: dt.date = dt.date(2026, 8, 1),
-                   end: dt.date = AS_OF) -> DataFrame:
-    """Replay the daily sweep for every date from ``start`` to ``end``, each
-    day on the previous day's written output. Returns every day's transitions
-    with its ``as_of``; ``backfilled_tables`` gives the tables after the last day.
-
-    A day is entered in the log of ``work_dir`` once all its output is written.
-    A backfill that was stopped, even within a day, goes on after the last day
-    of the log and writes to new folders, so nothing half-written is read."""
-    spark = t.spark
-    finished = _backfill_log(spark, work_dir)
-    cur, tables, written = t, None, []
-    for day in (start + dt.timedelta(days=n) for n in range((end - start).days + 1)):
-        before = tables
-        if day in finished:
-            folder, tables = finished[day].folder, finished[day].tables
-        else:
-            folder = f"{work_dir}/{day.isoformat()}-{uuid.uuid4().hex}"
-            res = expiry_sweep(cur, day)
-            verdicts = res.verdicts.withColumn("as_of", F.lit(day))
-            # A day without transitions leaves every table as it was and writes
-            # none, unless the backfill would end without a set of tables.
-            changed = res.tables if verdicts.limit(1).count() or (day == end and not tables) else {}
-            commit(JobResult(verdicts, cur, replaced=changed), folder)
-            tables = folder if changed else tables
-            spark.createDataFrame([(day, folder, tables)], BACKFILL_LOG).coalesce(1).write.mode("append").parquet(f"{work_dir}/days")
-        if tables != before:
-            cur = _swept_tables(t, tables)
-        written.append(f"{folder}/verdicts")
-    return spark.read.parquet(*written).select("as_of", "subscription_id", "member_id", "old_status", "new_status",
-                                               "alert_type", "days_left", "alert_created")
-
-
-def _swept_tables(t: Tables, folder: str) -> Tables:
-    return t.with_tables(**{n: t.spark.read.parquet(f"{folder}/{n}") for n in ("subscriptions", "members", "alerts")})
+                   end: dt.date = AS_OF, days_at_once: int = 31) -> DataFrame:
+    """Replay the daily sweep for every date from ``start`` to ``end``, as if each day
+    ran on the previous day's output. Returns every day's transitions with its
+    ``as_of``; ``backfilled_tables`` gives the tables after the last day.
+
+    Spans of ``days_at_once`` days are worked out in one pass each and write only the
+    rows that they add or change. These layers lie over the given tables, and from
+    time to time they are merged into one. A span is entered in the log of
+    ``work_dir`` once all its output is written. A backfill that was stopped, or is
+    given a later ``end``, goes on after the last day of the log and writes to new
+    folders, so nothing half-written is read."""
+    log = _backfill_log(t.spark, work_dir)
+    layers = log[-1].layers if log else []
+    next_day = log[-1].last + dt.timedelta(days=1) if log else start
+    written = [span.folder for span in log]
+    while next_day <= end:
+        last = min(end, next_day + dt.timedelta(days=days_at_once - 1))
+        folder = f"{work_dir}/{next_day.isoformat()}-{uuid.uuid4().hex}"
+        now = _layered(t, layers)
+        result = _sweep_result(now, _moves_between(now.subscriptions, next_day, last))
+        commit(JobResult(result.verdicts, now, changed=result.changed | result.added), folder)
+        layers = [*layers, folder]
+        if len(layers) > LAYERS:
+            merged = JobResult(result.verdicts.limit(0), now, changed=_newest(t, layers))
+            commit(merged, f"{folder}/merged")
+            layers = [f"{folder}/merged"]
+        t.spark.createDataFrame([(next_day, last, folder, layers)], BACKFILL_LOG).coalesce(1).write.mode("append").parquet(f"{work_dir}/days")
+        written.append(folder)
+        next_day = last + dt.timedelta(days=1)
+    return (t.spark.read.parquet(*[f"{folder}/verdicts" for folder in written]).filter(F.col("as_of").between(F.lit(start), F.lit(end)))
+            .select("as_of", "subscription_id", "member_id", "old_status", "new_status", "alert_type", "days_left", "alert_created"))
 
 
 def backfilled_tables(t: Tables, work_dir: str) -> Tables:
-    """The tables as they are after the last finished day of a backfill."""
-    finished = _backfill_log(t.spark, work_dir)
-    folder = finished[max(finished)].tables if finished else None
-    return _swept_tables(t, folder) if folder else t
+    """The tables as they are after the last finished day of a backfill of ``t``."""
+    log = _backfill_log(t.spark, work_dir)
+    return _layered(t, log[-1].layers) if log else t
 
 
 def provision_accounts(t: Tables, admin_email: str = ADMIN_EMAIL) -> DataFrame:

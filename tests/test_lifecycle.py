@@ -47,15 +47,33 @@ def test_backfill_goes_on_after_a_stop_within_a_day(spark, tmp_path, monkeypatch
 
     monkeypatch.setattr(L, "commit", stopping)
     with pytest.raises(RuntimeError, match="stopped"):
-        L.sweep_backfill(t, str(tmp_path / "stopped"), *days)
+        L.sweep_backfill(t, str(tmp_path / "stopped"), *days, days_at_once=1)
     monkeypatch.undo()
-    got = L.sweep_backfill(t, str(tmp_path / "stopped"), *days)
+    got = L.sweep_backfill(t, str(tmp_path / "stopped"), *days, days_at_once=1)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     whole, resumed = (L.backfilled_tables(t, str(tmp_path / name)) for name in ("whole", "stopped"))
     for name in ("subscriptions", "members", "alerts"):
         assert sorted(map(str, resumed.get(name).collect())) == sorted(map(str, whole.get(name).collect()))
 
 
+def test_backfill_equals_daily_sweeps(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(L, "LAYERS", 2)
+    t = now = Tables(spark, data_dir("sf0.001"))
+    want = []
+    for day in range(1, 7):
+        result = L.expiry_sweep(now, dt.date(2026, 8, day))
+        L.commit(result, str(tmp_path / f"day{day}"))
+        now = L.committed(result, str(tmp_path / f"day{day}")).apply_to(now)
+        want += [(dt.date(2026, 8, day), *r) for r in result.verdicts.collect()]
+    for days_at_once in (2, 31):
+        work = str(tmp_path / f"by{days_at_once}")
+        got = L.sweep_backfill(t, work, dt.date(2026, 8, 1), dt.date(2026, 8, 6), days_at_once)
+        assert sorted(map(tuple, got.collect())) == sorted(want)
+        after = L.backfilled_tables(t, work)
+        for name in ("subscriptions", "members", "alerts"):
+            assert sorted(map(str, after.get(name).collect())) == sorted(map(str, now.get(name).collect()))
+
+
 def test_assign_ids_ignore_partitioning(spark):
     t = Tables(spark, data_dir("odd"))
     reqs = t.change_requests.select("seq")
