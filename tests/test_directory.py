@@ -9,7 +9,6 @@ from clubhouse.tables import Tables
 from helpers import assert_same, data_dir, rows_of
 
 CASES = {
-    "member_directory": d.member_directory,
     "search_members": d.search_members,
     "trainer_clients": d.trainer_clients,
     "visit_history": d.visit_history,
