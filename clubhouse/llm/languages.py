@@ -33,8 +33,9 @@ def _letters() -> np.ndarray:
 def trigrams(text: str) -> np.ndarray:
     """Counts of the hashed trigrams around each letter; other characters count as spaces."""
     counts = np.zeros(BUCKETS, np.int64)
-    for at in range(0, len(text), _CHUNK):
-        chars = np.frombuffer(f" {text[at:at + _CHUNK].lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    text = f" {text.lower()} "
+    for at in range(0, len(text) - 2, _CHUNK):  # pieces share two characters, so that every letter has its neighbours
+        chars = np.frombuffer(text[at:at + _CHUNK + 2].encode("utf-32-le", "surrogatepass"), np.uint32)
         letter = _letters()[chars]
         chars = np.where(letter, chars, np.uint32(32))
         mixed = chars[:-2] * np.uint32(0x9E3779B1) + chars[1:-1] * np.uint32(0x85EBCA77) + chars[2:] * np.uint32(0xC2B2AE3D)

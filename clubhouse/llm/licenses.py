@@ -106,7 +106,28 @@ SENTENCES |= {
                      "above copyright notice and this permission notice appear in all copies",
     "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     "unlicense": "This is free and unencumbered software released into the public domain",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation "
+                   "covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative "
+                   "works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it "
+                  "freely, subject to the following restrictions:",
 }
+#: The headings of whole licence texts.
+HEADINGS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GPL-2.0-only": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0-only": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1-only": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0-only": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0-only": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "CC0-1.0": "CC0 1.0 Universal",
+    **{f"CC-{terms}-4.0": f"{'-'.join(_CC_TERMS[t] for t in terms.split('-'))} 4.0 International" for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")},
+    **{f"CC-{terms}-3.0": f"{'-'.join(_CC_TERMS[t] for t in terms.split('-'))} 3.0 Unported" for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")},
+}
+SENTENCES |= {f"{license_id} heading": text for license_id, text in HEADINGS.items()}
 _NAMED = {f"{license_id} named {n}": (license_id, text) for license_id, names in NAMES.items() for n, text in enumerate(
     [f"SPDX-License-Identifier {i}" for i in {license_id, license_id.removesuffix("-only")}] + [f"Licensed under {name}" for name in [*names, license_id]])}
 SENTENCES |= {name: text for name, (_, text) in _NAMED.items()}
@@ -132,6 +153,9 @@ RULES = [
     ("ISC", ["isc-grant-and"]),
     ("0BSD", ["0bsd-grant"]),
     ("Unlicense", ["unlicense"]),
+    ("BSL-1.0", ["boost-grant"]),
+    ("Zlib", ["zlib-grant"]),
+    *[(license_id, [f"{license_id} heading"]) for license_id in HEADINGS],
     *_GNU_RULES,
     *[(license_id, [name]) for name, (license_id, _) in _NAMED.items()],
 ]
@@ -143,8 +167,11 @@ _ENDS = re.compile(r"[.;:!?]+(?=\s)|\n(?:[^\w\n]*\n)+")
 
 #: A notice in its words: who is licensed, the licence's name, and where to read more.
 _NOTICE = re.compile(r"(?:(?:\w+ ){1,8}?(?:is|are) )?(?:(?:dual|made|freely|open|source|also) )*(?:licensed|released|distributed|available|published|provided) "
-                     r"under (?:the )?(?:terms (?:and conditions )?of )?(?:(?:the|a|an) )?(.+?)(?: (?:see|which) .*)?")
+                     r"under (?:the )?(?:terms (?:and conditions )?of )?(?:(?:the|a|an) )?(.+?)( (?:see|which) .*)?")
 _TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+() \t-]+)", re.IGNORECASE)
+#: A line that names the licence, and a choice between two.
+_LINE = re.compile(r"^([ \t#*/]*)Licen[sc]e:[ \t]*(?=\S)", re.IGNORECASE | re.MULTILINE)
+_CHOICE = re.compile(r"under\s+either\s+(?:of\s+)?(?:the\s+)?([^\n.;]{1,60}(?:\.\d[^\n.;]{0,20})?)\s+or\s+(?:the\s+)?([^\n;]{1,60}?),?\s+at\s+your\s+option", re.IGNORECASE)
 _HOLDER = re.compile(r"(Neither[\W_]+the[\W_]+names?[\W_]+of\b).{1,300}?\b(nor[\W_]+the[\W_]+names[\W_]+of[\W_]+)(?:(?:its|their|any|other)[\W_]+)*contributors", re.IGNORECASE | re.DOTALL)
 
 
@@ -168,7 +195,7 @@ class LicenseRules:
         parts = {name: [normalized(s) for s in _ENDS.split(text + "\n") if normalized(s)] for name, text in sentences.items()}
         self.ids = {part: i for i, part in enumerate(dict.fromkeys(p for ps in parts.values() for p in ps))}
         self.first_words = {part.split(" ", 1)[0] for part in self.ids}
-        self.longest = max(map(len, self.ids), default=0) * 2  # with room for markers and punctuation
+        self.longest = max(map(len, self.ids), default=0) + 200  # with room for what stands before a licence's name
         self.by_first: dict[int, list[tuple[list[int], str]]] = {}
         for license_id, names in sorted(rules, key=lambda r: -sum(len(parts[n]) for n in r[1])):
             steps = [self.ids[p] for n in names for p in parts[n]]
@@ -176,17 +203,27 @@ class LicenseRules:
 
     def _sentence(self, text: str) -> int | None:
         """The identifier of a sentence. A heading without a full stop may stand above it, so it may begin at any line."""
-        while text:
-            if len(text) <= self.longest:
-                first = _WORDS.search(text)
-                if first and (first[0].lower() in self.first_words or " under" in text) and (found := self.ids.get(normalized(text))) is not None:
-                    return found
-            text = text.partition("\n")[2] if len(text) <= self.longest else text[-self.longest:].partition("\n")[2]
+        lines = [line for part in text.lower().split("\n") if (line := " ".join(_WORDS.findall(part)))]
+        words, at = " ".join(lines).replace("licence", "license"), 0
+        for line in lines:
+            if (line.split(" ", 1)[0] in self.first_words or " under " in words[at:at + self.longest]) and (found := self._known(words, at)) is not None:
+                return found
+            at += len(line) + 1
         return None
 
+    def _known(self, words: str, at: int) -> int | None:
+        """The identifier of the words from ``at`` on. Only what follows a licence's name may be longer than all known sentences."""
+        head, goes_on = words[at:at + self.longest], len(words) - at > self.longest
+        notice = _NOTICE.fullmatch(head) if " under " in head else None
+        if goes_on and not (notice and notice[2]):
+            return None
+        return self.ids.get(f"licensed under {notice[1]}" if notice else head)
+
     def find(self, text: str) -> list[tuple[str, int]]:
         """(licence, number of sentences matched) for every match, in the text's order."""
-        text = _HOLDER.sub(r"\1 the copyright holder \2its contributors", _TAG.sub(_tagged, text))
+        text = _LINE.sub("\n\nLicensed under ", _TAG.sub(_tagged, text))
+        text = _CHOICE.sub(r"under \1\n\nLicensed under \2\n\n", text)
+        text = _HOLDER.sub(r"\1 the copyright holder \2its contributors", text)
         found = [i for s in _ENDS.split(text + "\n") if (i := self._sentence(s)) is not None]
         out, at = [], 0
         while at < len(found):

@@ -3,8 +3,11 @@
 Lines that begin with ``>`` quote, and each further ``>`` is one level deeper. A
 passage is a run of lines of one level without an empty line; it is reduced to
 its words, so wrapping and case do not matter, and hashed. A quoted passage
-belongs to the latest earlier message that has the same passage as its own text.
-The message replies to where its outermost, longest passage comes from. Messages
+belongs to the latest earlier message that has the same passage as its own text,
+if possible one that itself quotes what follows one level deeper: many people say
+"Thanks!", but not in answer to the same words. Where only part of a passage was
+quoted, its sentences are looked up instead. The message replies to where its
+outermost, longest passage comes from. Messages
 joined by replies make up a conversation, which is put in the order of sending,
 with every message cut down to its own text.
 """
@@ -41,7 +44,9 @@ def own_text(text: Column) -> Column:
 
 
 def passages(text: Column) -> Column:
-    """The passages of a text as an array of (level, hash, length)."""
+    """The passages of a text as an array of (level, hash, length, certainty). Each is
+    there by its sentences (certainty 0), whole (1), and together with the first
+    passage one level deeper (2)."""
     clean = F.split(F.translate(text, _BREAK + _LEVEL, "  "), "\n")
     read = F.transform(F.filter(clean, lambda line: ~_is_heading(line)), lambda line: F.struct(
         quote_level(line).alias("level"), F.btrim(F.regexp_replace(line, _MARKS, "")).alias("words")))
@@ -54,12 +59,28 @@ def passages(text: Column) -> Column:
             return F.concat(F.when(goes_on, F.lit(" ")).otherwise(mark), line.getField("words"))
         return F.array_join(F.transform(lines, piece), "")
 
-    def hashed(run: Column) -> Column:
-        words = F.btrim(F.regexp_replace(F.lower(F.substring_index(run, _LEVEL, -1)), r"[^\p{L}\p{N}]+", " "))
-        return F.struct(F.substring_index(run, _LEVEL, 1).cast("int").alias("level"), F.xxhash64(words).alias("hash"), F.char_length(words).alias("length"))
+    def plain(part: Column) -> Column:
+        return F.btrim(F.regexp_replace(F.lower(part), r"[^\p{L}\p{N}]+", " "))
 
-    runs = F.filter(F.split(let(read, joined), _BREAK), lambda run: run != "")
-    return F.filter(F.transform(runs, hashed), lambda p: p.getField("length") > 0)
+    def found(level: Column, key: Column, words: Column, certainty: int) -> Column:
+        return F.struct(level.alias("level"), key.alias("hash"), F.char_length(words).alias("length"), F.lit(certainty).alias("certainty"))
+
+    def read_run(run: Column) -> Column:
+        words = F.substring_index(run, _LEVEL, -1)
+        return F.struct(F.substring_index(run, _LEVEL, 1).cast("int").alias("level"), plain(words).alias("words"),
+                        F.filter(F.transform(F.split(words, r"(?<=[.!?])\s+"), plain), lambda s: s != "").alias("sentences"))
+
+    def hashed(runs: Column) -> Column:
+        def each(run: Column) -> Column:
+            level, words = run.getField("level"), run.getField("words")
+            deeper = F.get(F.filter(runs, lambda other: other.getField("level") == level + 1), F.lit(0))
+            chained = F.when(deeper.isNotNull(), found(level, F.xxhash64(words, deeper.getField("words")), words, 2))
+            return F.concat(F.transform(run.getField("sentences"), lambda s: found(level, F.xxhash64(F.lit(0), s), s, 0)),
+                            F.array(found(level, F.xxhash64(words), words, 1)), F.array_compact(F.array(chained)))
+        return F.flatten(F.transform(runs, each))
+
+    runs = F.transform(F.filter(F.split(let(read, joined), _BREAK), lambda run: run != ""), read_run)
+    return let(F.filter(runs, lambda run: run.getField("words") != ""), hashed)
 
 
 def _latest_before(rows: DataFrame) -> DataFrame:
@@ -78,7 +99,7 @@ def _latest_before(rows: DataFrame) -> DataFrame:
     carried = (placed.groupBy("hash", "part").agg(F.max(own).alias("last"))
                .select("hash", "part", F.last("last", ignorenulls=True).over(earlier).alias("carried")).filter("carried is not null"))
     return (found.join(carried, ["hash", "part"], "left")
-            .select("message", "level", "length", F.coalesce("origin", "carried").alias("origin")).filter("origin < message"))
+            .select("message", "level", "length", "certainty", F.coalesce("origin", "carried").alias("origin")).filter("origin < message"))
 
 
 def _beginnings(replies: DataFrame) -> DataFrame:
@@ -113,7 +134,7 @@ def conversations(messages: DataFrame, id_col: str = "message_id", time_col: str
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = written(messages.select(message.alias("message"), own_text(text).alias("text"), passages(text).alias("passages")), "quotes")
     origins = _latest_before(rows.select("message", F.inline("passages")))
-    replies = written(origins.groupBy("message").agg(F.max(F.struct(-F.col("level"), "length", "origin")).getField("origin").alias("origin")), "quotes")
+    replies = written(origins.groupBy("message").agg(F.max(F.struct(-F.col("level"), "certainty", "length", "origin")).getField("origin").alias("origin")), "quotes")
     joined = (rows.drop("passages").join(replies, "message", "left").join(_beginnings(replies), "message", "left")
               .select("message", "text", F.col("origin.id").alias("reply_to"), F.coalesce("first", "message").alias("first")))
     return grouped_positions(joined, "first", ["message", "text"]).select(

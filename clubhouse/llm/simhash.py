@@ -176,7 +176,9 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     every two within ``max_bits`` (4 at most), directly or through others."""
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be from 0 to {MAX_BITS}")
-    keyed = prints.mapInArrow(_keyed, "key long, fp long").repartition("key").sortWithinPartitions("key")
+    # A fingerprint has about a hundred keys, so even a small table of them is worth many tasks.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = prints.repartition(parts, "fp").mapInArrow(_keyed, "key long, fp long").repartition("key").sortWithinPartitions("key")
     found = written(keyed.mapInArrow(_linker(max_bits, split=True), "kind long, a long, b long"), "simhash")
 
     crowded = found.filter("kind = 1").select(F.col("a").alias("key"), F.col("b").alias("fp"))

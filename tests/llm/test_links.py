@@ -146,3 +146,20 @@ def test_long_and_branching_conversations_have_one_beginning(spark):
     assert {r.conversation_id for r in got.values()} == {0}
     assert [got[i].reply_to for i in range(60)] == [None, *range(39), *[7] * 20]
     assert [got[i].position for i in range(60)] == list(range(1, 61))
+
+
+def linked(spark, *messages):
+    """Made-up mail: the id that each message replies to."""
+    rows = quotes.conversations(spark.createDataFrame(messages, "message_id string, sent int, text string")).collect()
+    return {r.message_id: r.reply_to for r in rows}
+
+
+def test_deeper_quotations_choose_between_equal_passages(spark):
+    assert linked(spark, ("a1", 1, "Shall we meet at five?"), ("b1", 2, "The report is done."),
+                  ("a2", 3, "Thanks!\n\n> Shall we meet at five?"), ("b2", 4, "Thanks!\n\n> The report is done."),
+                  ("a3", 5, "See you\n\n> Thanks!\n>> Shall we meet at five?")) == {"a1": None, "b1": None, "a2": "a1", "b2": "b1", "a3": "a2"}
+
+
+def test_a_single_quoted_sentence_is_enough(spark):
+    assert linked(spark, ("a", 1, "The hall is booked. Please bring chairs! Doors open at six."), ("b", 2, "Something else."),
+                  ("c", 3, "How many?\n\n> Please bring chairs!")) == {"a": None, "b": None, "c": "a"}

@@ -5,11 +5,12 @@ import random
 
 import numpy as np
 import pytest
+import sentencepiece
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clubhouse.llm import byte_bpe, languages, licenses, line_dedup, minhash, sharding, token_files
+from clubhouse.llm import byte_bpe, languages, licenses, line_dedup, minhash, sentence_pieces, sharding, token_files
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 ODD = [None, "", "   \n\n ", "a" * 3000, "Zoë's ́x", "<|endoftext|> 12 <|startoftext|>", "日本 語テキスト🙂", "İstanbul ΟΔΟΣ.", "it's we'll, 'd.\x85\xa0"]
@@ -181,3 +182,49 @@ def test_licence_rules_in_order(spark):
             ("We released under the bridge.", []), (None, []), ("", [])]
     df = spark.createDataFrame([(t,) for t, _ in rows], "text string")
     assert [[tuple(x) for x in r[0]] for r in df.select(licenses.licenses(F.col("text"))).collect()] == [want for _, want in rows]
+
+
+@pytest.mark.parametrize("text, want", [
+    ("License: MIT", ["MIT"]),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+    ("                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007", ["LGPL-3.0-only"]),
+    ("This project is licensed under the MIT License, see " + "the very long file " * 200 + ".", ["MIT"]),
+    ("A list\n" * 2000 + "Licensed under the MIT License.", ["MIT"]),
+    (" " * 900 + "\n".join("Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and "
+                             "redistribute it freely, subject to the following restrictions:\n\n1. The origin".split(" ")), ["Zlib"]),
+    ("An essay about the Mozilla Public License and others", []),
+])
+def test_licences_in_texts_headings_and_long_sentences(text, want):
+    assert [name for name, _ in licenses.LicenseRules(licenses.SENTENCES, licenses.RULES).find(text)] == want
+
+
+def test_long_texts_are_counted_as_a_whole(monkeypatch):
+    text = "ΟΔΟΣ İstanbul and words across every border " * 5
+    whole = languages.trigrams(text)
+    monkeypatch.setattr(languages, "_CHUNK", 7)
+    assert (languages.trigrams(text) == whole).all() and languages.trigrams("").sum() == 0
+
+
+def test_word_ids_equal_the_library_on_random_characters():
+    with open(f"{TOKENIZERS}/word_bpe_49k.json") as f:
+        definition = f.read()
+    rnd = random.Random(2)
+    letters = [*"abXYZ ,.'\n\t 019-éÉßẞİıÿŸµ×ſǅ中😀", "\u0301", "\u0307", "\u0308", "it's", "'LL", " the ", " Word, ", " ÉTÉ. "]
+    random_texts = ["".join(rnd.choices(letters, k=rnd.randrange(40))) for _ in range(5000)]
+    ids, sizes = token_files.word_tokenizer(definition)()(random_texts)
+    wanted = Tokenizer.from_str(definition).encode_batch(random_texts, add_special_tokens=False)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [w.ids for w in wanted]
+
+
+def test_sentence_pieces_equal_the_library(spark):
+    with open(f"{TOKENIZERS}/piece_bpe_32k.model", "rb") as f:
+        definition = f.read()
+    model = sentencepiece.SentencePieceProcessor(model_proto=definition)
+    rnd = random.Random(3)
+    letters = [*"abXYZ   ▁▁,.'\n\t 019-éßİ中😀\u3000", "\u0301", "</s>", "<0x41>", " the ", "    ", "\x00"]
+    given = [*ODD, " ", "▁", "a ", *("".join(rnd.choices(letters, k=rnd.randrange(40))) for _ in range(3000))]
+    rows = (spark.createDataFrame(list(enumerate(given)), "i long, text string").withColumn("ids", sentence_pieces.encode(F.col("text"), definition, end_id=2))
+            .withColumn("back", sentence_pieces.decode(F.col("ids"), definition)).collect())
+    assert len(rows) == len(given)
+    for r in rows:
+        assert r.ids == model.encode(r.text or "") + [2] and r.back == model.decode(r.ids)
