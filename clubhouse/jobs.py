@@ -357,7 +357,7 @@ def live_occupancy(spark: SparkSession, root: str) -> DataFrame:
 def gate_traffic_hourly(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_dir(spark, "gates")
     door.gate_traffic_hourly(door.stream_table(spark, root, "door_events"), f"{work}/out", f"{work}/checkpoint")
-    return door.read_gate_traffic(spark, f"{work}/out")
+    return door.read_gate_traffic(spark, f"{work}/out", f"{work}/checkpoint")
 
 
 def land_door_events(spark: SparkSession, root: str) -> DataFrame:
