@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clubhouse.llm.pieces import PieceEncoder, flat, small_batches
+from clubhouse.llm.pieces import PieceTable, flat, small_batches
 
 MARK = "▁"
 
@@ -41,7 +41,7 @@ def _processor(definition: bytes) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=definition)
 
 
-def _words(definition: bytes) -> PieceEncoder:
+def _words(definition: bytes) -> PieceTable:
     """The ids of marked words, given without their first marker."""
     model = _processor(definition)
     mark = [model.piece_to_id(MARK)]
@@ -52,7 +52,7 @@ def _words(definition: bytes) -> PieceEncoder:
         ids, sizes = flat(found, pa.int32())
         return ids.to_numpy(), sizes
 
-    return PieceEncoder(words)
+    return PieceTable(words)
 
 
 def encode(text: Column, definition: bytes, end_id: int | None = None) -> Column:

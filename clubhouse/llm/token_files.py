@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clubhouse.llm.pieces import PieceEncoder, small_batches
+from clubhouse.llm.pieces import PieceTable, small_batches
 
 #: Ids in a block, a multiple of eight.
 BLOCK_IDS = 1 << 16
@@ -119,7 +119,7 @@ _PLAIN = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[,.]?$"
 
 
 @cache
-def _words(definition: str) -> PieceEncoder:
+def _words(definition: str) -> PieceTable:
     """The ids of single words. A Python worker keeps them from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the executor's cores have tasks of their own
     from tokenizers import Tokenizer
@@ -139,7 +139,7 @@ def _words(definition: str) -> PieceEncoder:
         ids = np.concatenate([np.zeros(0, np.int32), *encoded([" ".join(words[at:at + 1000]) for at in range(0, len(words), 1000)])])
         return ids, np.diff(np.flatnonzero(ends_word[ids]), prepend=-1)
 
-    known, marks = PieceEncoder(stems), encoded([",", "."])
+    known, marks = PieceTable(stems), encoded([",", "."])
 
     def words(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         given = pa.array(pieces, pa.string())
@@ -157,7 +157,7 @@ def _words(definition: str) -> PieceEncoder:
         all_ids[of_plain], all_ids[~of_plain] = ids, np.concatenate([np.zeros(0, np.int32), *others])
         return all_ids, all_sizes
 
-    return PieceEncoder(words)
+    return PieceTable(words)
 
 
 def word_tokenizer(definition: str) -> Callable[[], Callable[[list[str]], tuple[np.ndarray, np.ndarray]]]:
