@@ -5,11 +5,14 @@ parameters or DataFrames already in hand."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clubhouse.operators import business, desk_replay, directory, front_desk, insights, lifecycle, merging, quality, reports
+from clubhouse.operators import business, desk_replay, directory, front_desk, handover, insights, lifecycle, merging, quality, reports
 from clubhouse.plans import database
 from clubhouse.session import fresh_dir
+from clubhouse.sources import analyst_copy as analysts
 from clubhouse.sources import requests, tables_io, visit_table
 from clubhouse.streaming import door
 from clubhouse.tables import Tables
@@ -47,6 +50,33 @@ def load_new_visits(spark: SparkSession, root: str) -> DataFrame:
     return visit_table.load_new_visits(_t(spark, root), fresh_dir(spark, "visit-table"))
 
 
+def shared_cards(spark: SparkSession, root: str) -> DataFrame:
+    return quality.shared_cards(_t(spark, root))
+
+
+def alert_response(spark: SparkSession, root: str) -> DataFrame:
+    return business.alert_response(_t(spark, root))
+
+
+def trainer_results(spark: SparkSession, root: str) -> DataFrame:
+    return business.trainer_results(_t(spark, root))
+
+
+def reassign_clients(spark: SparkSession, root: str) -> DataFrame:
+    return _commit(spark, handover.reassign_clients(_t(spark, root)), "handover")
+
+
+def analyst_copy(spark: SparkSession, root: str) -> DataFrame:
+    """Each run draws a new secret; call the library function to keep one."""
+    return analysts.analyst_copy(_t(spark, root), fresh_dir(spark, "analysts"), secrets.token_hex())
+
+
+def status_history(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_dir(spark, "history")
+    lifecycle.status_history(_t(spark, root), work).write.parquet(f"{work}/history")
+    return spark.read.parquet(f"{work}/history")
+
+
 def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 

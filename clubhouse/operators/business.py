@@ -109,3 +109,57 @@ def membership_movement(t: Tables, as_of: dt.date = AS_OF) -> DataFrame:
     return (months.join(moves, "month", "left").select("month", *counts).withColumn("closing", closing)
             .select(F.format_string("%04d-%02d", F.expr("month div 12"), F.expr("month % 12 + 1")).alias("month"),
                     (F.col("closing") - F.col("joined") - F.col("returned") + F.col("lapsed")).alias("opening"), "joined", "returned", "lapsed", "closing"))
+
+
+def alert_response(t: Tables, as_of: dt.date = AS_OF, days: int = 30) -> DataFrame:
+    """Expiry alerts by month and type, how many were followed by another subscription of
+    the member within ``days``, and how soon.
+
+    A new subscription answers the last alert before it. Alerts count once those days
+    have passed. Subscriptions are reduced to the dates on which each member
+    took one, and meet the alerts in periods of ``days``, so that a member with
+    very many of both doesn't pair them all."""
+    subs = t.subscriptions.select("subscription_id", "member_id", F.to_date("created_at").alias("taken"))
+    dates = t.alerts.groupBy("subscription_id", "alert_date").agg(F.lit(1).alias("one")).drop("one")
+    next_date = F.lead("alert_date").over(Window.partitionBy("subscription_id").orderBy("alert_date"))
+    last = F.least(F.date_add("alert_date", days), F.date_sub(next_date, 1))
+    asked = dates.withColumn("last", last).filter(F.col("alert_date") <= F.date_sub(F.lit(as_of), days)).join(subs.drop("taken"), "subscription_id")
+
+    def period(date) -> Column:
+        return F.floor(F.unix_date(date) / (days + 1))
+
+    taken = (subs.groupBy("member_id", "taken").agg(F.min("subscription_id").alias("low"), F.max("subscription_id").alias("high"))
+             .withColumn("period", period(F.col("taken"))))
+    other = (F.col("low") != F.col("subscription_id")) | (F.col("high") != F.col("subscription_id"))
+    answers = (asked.withColumn("period", F.explode(F.array_distinct(F.array(period(F.col("alert_date")), period(F.col("last"))))))
+               .join(taken, ["member_id", "period"]).filter(F.col("taken").between(F.col("alert_date"), F.col("last")) & other)
+               .groupBy("subscription_id", "alert_date").agg(F.min("taken").alias("answer")))
+    on = ["subscription_id", "alert_date"]
+    alerts = t.alerts.select(*on, "alert_type").join(asked.select(*on), on).join(answers, on, "left")
+    return (alerts.groupBy(F.date_format("alert_date", "yyyy-MM").alias("month"), "alert_type")
+            .agg(F.count(F.lit(1)).alias("alerts"), F.count("answer").alias("answered"), F.avg(F.datediff("answer", "alert_date")).alias("mean_days"))
+            .select("month", "alert_type", "alerts", "answered", (F.col("answered") / F.col("alerts")).alias("answer_rate"), "mean_days"))
+
+
+def trainer_results(t: Tables) -> DataFrame:
+    """How weight and body fat changed for each trainer's clients while they trained with
+    them, and for members who train alone (no trainer).
+
+    Compares a client's first and last measurement within subscriptions with that
+    trainer; clients measured on one date only don't count. Measurements are
+    reduced to one row a day and meet the subscriptions month by month."""
+    values = F.array(F.struct(F.lit("weight_kg").alias("measure"), F.when((F.col("weight_kg") > 0) & (F.col("weight_kg") < float("inf")), F.col("weight_kg")).alias("value")),
+                     F.struct(F.lit("body_fat_pct").alias("measure"), F.when(F.col("body_fat_pct").between(0, 100), F.col("body_fat_pct")).alias("value")))
+    daily = (t.progress.select("member_id", "recorded_date", "progress_id", F.inline(values)).filter("value is not null")
+             .groupBy("member_id", "measure", "recorded_date").agg(F.min_by("value", "progress_id").alias("first"), F.max_by("value", "progress_id").alias("last"))
+             .withColumn("month", _month_number(F.col("recorded_date"))))
+    terms = (t.subscriptions.filter((F.col("status") != "Cancelled") & (F.col("start_date") <= F.col("end_date"))).select("trainer_id", "member_id", "start_date", "end_date").distinct()
+             .withColumn("month", F.explode(F.sequence(_month_number(F.col("start_date")), _month_number(F.col("end_date"))))))
+    change = F.max_by("last", "recorded_date") - F.min_by("first", "recorded_date")
+    clients = (daily.join(terms, ["member_id", "month"]).filter(F.col("recorded_date").between(F.col("start_date"), F.col("end_date")))
+               .groupBy("trainer_id", "measure", "member_id").agg(change.alias("change"), (F.min("recorded_date") < F.max("recorded_date")).alias("measured_twice"))
+               .filter("measured_twice"))
+    totals = clients.groupBy("trainer_id", "measure").agg(F.count(F.lit(1)).alias("clients"), F.round(F.sum("change"), 1).alias("total_change"))
+    trainers = t.trainers.select("trainer_id", F.col("full_name").alias("trainer_name"), F.lit(True).alias("known"))
+    return (totals.join(trainers, "trainer_id", "left").filter("known or trainer_id is null")
+            .select("trainer_id", "measure", "trainer_name", "clients", "total_change", (F.col("total_change") / F.col("clients")).alias("mean_change")))

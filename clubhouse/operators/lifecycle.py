@@ -259,6 +259,31 @@ def backfilled_tables(t: Tables, work_dir: str) -> Tables:
     return _layered(t, log[-1].layers) if log else t
 
 
+def status_history(t: Tables, work_dir: str, start: dt.date = dt.date(2026, 8, 1), end: dt.date = AS_OF) -> DataFrame:
+    """Every status that members and subscriptions held before, during and after the daily
+    sweeps from ``start`` to ``end``, with its first and last date (null where it
+    began before ``start`` or still holds on ``end``).
+
+    The sweeps' changes are kept in ``work_dir`` as in ``sweep_backfill``: a later
+    ``end`` adds its days to them, and days already there are not run again."""
+    moves = sweep_backfill(t, work_dir, start, end)
+    passes = F.when(F.col("alert_type") == "Expired", EXPIRED_PASS).when(F.col("alert_type") == "Urgent", URGENT_PASS).otherwise(WARNING_PASS)
+    last = F.max_by("new_status", F.struct(passes, "subscription_id")).alias("status")  # the day's last write counts
+
+    def statuses(name: str, column: str) -> DataFrame:
+        key = F.col(KEYS[name]).alias("row_key")
+        given = t.get(name).select(key, F.lit(None).cast("date").alias("valid_from"), F.col(column).alias("status"))
+        swept = moves.join(t.get(name).select(KEYS[name]), KEYS[name], "left_semi").groupBy(key, F.col("as_of").alias("valid_from")).agg(last)
+        return given.unionByName(swept).withColumn("table_name", F.lit(name))
+
+    held = statuses("members", "membership_status").unionByName(statuses("subscriptions", "status"))
+    by_date = Window.partitionBy("table_name", "row_key").orderBy("valid_from")
+    new = F.col("valid_from").isNull() | ~F.col("status").eqNullSafe(F.lag("status").over(by_date))
+    return (held.withColumn("new", new).filter("new")
+            .select("table_name", "row_key", F.row_number().over(by_date).alias("version"), "status", "valid_from",
+                    F.date_sub(F.lead("valid_from").over(by_date), 1).alias("valid_to")))
+
+
 def provision_accounts(t: Tables, admin_email: str = ADMIN_EMAIL) -> DataFrame:
     """Login roster: the admin, then trainers by id, then members by id, each
     with a non-blank email; an email already admitted (compared exactly) is

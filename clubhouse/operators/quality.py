@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubhouse.defaults import (
@@ -312,3 +312,22 @@ def reconcile_gate_visits(t: Tables) -> DataFrame:
     return (desk.join(gate, ["member_id", "date"], "full").filter("visits is null or entries is null")
             .select("member_id", "date", F.when(F.col("entries").isNull(), "no_gate_entry").otherwise("no_desk_visit").alias("problem"),
                     F.coalesce("visits", "entries").alias("records")))
+
+
+def shared_cards(t: Tables) -> DataFrame:
+    """Members with visits that overlap in time, a sign of a card used by several people.
+
+    Visits are first added up to their starts and ends by member and second, so that
+    even a much-used account has few rows to put in order. A visit is alone
+    if nobody else is inside when it starts and the next thing to happen is its end."""
+    a = t.attendance.select("member_id", wall_seconds("check_in_date", "check_in_time").alias("begin"), wall_seconds("check_out_date", "check_out_time").alias("end"))
+    moves = F.array(F.struct(F.col("begin").alias("second"), F.lit(1).alias("start"), F.lit(0).alias("stop")), F.struct(F.col("end").alias("second"), F.lit(0).alias("start"), F.lit(1).alias("stop")))
+    seconds = a.filter("begin < end").select("member_id", F.inline(moves)).groupBy("member_id", "second").agg(F.sum("start").alias("starts"), F.sum("stop").alias("stops"))
+    in_order = Window.partitionBy("member_id").orderBy("second")
+    seconds = seconds.withColumns({"inside": F.sum(F.col("starts") - F.col("stops")).over(in_order), "next_stops": F.lead("stops").over(in_order)})
+    alone = (F.col("inside") == 1) & (F.col("next_stops") > 0)
+    date = F.date_from_unix_date(F.floor(F.col("second") / 86400).cast("int"))
+    together = seconds.withColumn("together", F.when(alone, 0).otherwise(F.col("starts"))).withColumn("date", F.when(F.col("together") > 0, date))
+    return (together.groupBy("member_id").agg(F.sum("together").alias("overlapping_visits"), F.max("inside").alias("most_at_once"),
+                                              F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+            .filter("overlapping_visits > 0"))
