@@ -1,8 +1,9 @@
 """Removing lines that an earlier document already has.
 
-The lines seen so far are kept as levelled runs of line hashes, each run sorted
-by hash. A new batch of documents is merged against the runs: lines found
-there go, as do lines that a smaller id of the same batch holds. The hashes the
+The lines seen so far are kept as levelled runs of line hashes: tables bucketed and
+sorted by hash. A new batch of documents is merged against the runs, for which only the
+batch is shuffled: lines found there go, as do lines that a smaller id of the same
+batch holds. The hashes the
 batch is first to bring become a new run of level 0. Once a level has
 ``fan_in`` runs they are merged into one run of the next level, so a hash is
 rewritten only as often as there are levels and a batch meets few runs.
@@ -29,26 +30,39 @@ def line_key(line: Column) -> Column:
 
 
 class LineRuns:
-    """The runs of line hashes. ``runs`` lists (level, folder) and may be kept by
-    the caller to go on in a later session."""
+    """The runs of line hashes. ``runs`` lists (level, folder, buckets) and may be kept by
+    the caller to go on in a later session. Each run is also a table of the
+    session's catalog, from which Spark knows its buckets; merged runs leave it."""
 
-    def __init__(self, spark: SparkSession, runs: list[tuple[int, str]] | None = None, fan_in: int = 3):
+    def __init__(self, spark: SparkSession, runs: list[tuple[int, str, int]] | None = None, fan_in: int = 3):
         self.spark, self.runs, self.fan_in = spark, list(runs or []), fan_in
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def _add(self, hashes: DataFrame, level: int) -> str:
-        path = fresh_dir(self.spark, f"line-run-{level}")
-        hashes.repartition(*_HASH).sortWithinPartitions(*_HASH).write.parquet(path)
-        self.runs.append((level, path))
-        return path
+    @staticmethod
+    def _table(path: str) -> str:
+        return path.rsplit("/", 1)[1].replace("-", "_")
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema("h1 long, h2 long, owner long").parquet(*paths)
+    def _add(self, hashes: DataFrame, level: int) -> tuple[int, str, int]:
+        run = (level, fresh_dir(self.spark, f"line-run-{level}"), self.buckets)
+        hashes.write.bucketBy(self.buckets, *_HASH).sortBy(*_HASH).option("path", run[1]).saveAsTable(self._table(run[1]))
+        self.runs.append(run)
+        return run
+
+    def _read(self, run: tuple[int, str, int]) -> DataFrame:
+        _, path, buckets = run
+        by = ", ".join(_HASH)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._table(path)} (h1 BIGINT, h2 BIGINT, owner BIGINT) USING parquet "
+                       f"CLUSTERED BY ({by}) SORTED BY ({by}) INTO {buckets} BUCKETS LOCATION '{path}'")
+        return self.spark.table(self._table(path))
 
     def _compact(self) -> None:
         level = 0
         while len(full := [r for r in self.runs if r[0] == level]) >= self.fan_in:
             self.runs = [r for r in self.runs if r[0] != level]
-            self._add(self._read([path for _, path in full]), level + 1)
+            # No hash is in two runs; grouping brings their equal buckets together.
+            self._add(reduce(DataFrame.unionByName, map(self._read, full)).groupBy(*_HASH).agg(F.min("owner").alias("owner")), level + 1)
+            for _, path, _ in full:
+                self.spark.sql(f"DROP TABLE {self._table(path)}")  # its files stay, as results not yet computed may read them
             level += 1
 
     def dedup(self, batch: DataFrame, min_chars: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -60,7 +74,6 @@ class LineRuns:
         all its repeats. Rows with the same id count as one document, null ids
         together as one that comes last. A null or empty text is one empty line.
         """
-        known = self._read([path for _, path in self.runs]) if self.runs else None
         doc = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
         text = F.coalesce(F.col(text_col), F.lit(""))
         rows = boxed(batch, doc=doc, body=F.xxhash64(text), lines=F.split(text, "\n"))
@@ -69,9 +82,9 @@ class LineRuns:
         hashed = (rows.select("doc", "body", F.posexplode("lines").alias("at", "line")).filter(F.char_length(key) >= min_chars)
                   .select("doc", "body", "at", F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2")))
         first = hashed.groupBy(*_HASH).agg(F.min("doc").alias("owner"))
-        if known is not None:
-            first = first.join(known, _HASH, "left_anti")
-        owners = self._read([self._add(first, 0)])
+        for run in self.runs:
+            first = first.join(self._read(run), _HASH, "left_anti")
+        owners = self._read(self._add(first, 0))
         self._compact()
 
         repeated = (hashed.join(owners, _HASH, "left").filter(F.col("owner").isNull() | (F.col("owner") != F.col("doc")))

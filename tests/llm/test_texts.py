@@ -103,12 +103,21 @@ def test_line_runs_are_merged_and_can_be_taken_up_again(spark):
     runs = line_dedup.LineRuns(spark, fan_in=2)
     for i in range(4):
         runs.dedup(spark.createDataFrame([(i, f"a line only {i} has")], SCHEMA)).collect()
-    assert [level for level, _ in runs.runs] == [2]
+    assert [level for level, _, _ in runs.runs] == [2]
     later = line_dedup.LineRuns(spark, runs.runs)
     again = later.dedup(spark.createDataFrame([(0, "a line only 2 has\nnew")], SCHEMA)).first()
     assert again.text == "new"
 
 
+def test_stored_line_runs_are_not_shuffled_again(spark):
+    runs = line_dedup.LineRuns(spark)
+    for i in range(2):
+        runs.dedup(spark.createDataFrame([(i, f"a line only {i} has")], SCHEMA)).collect()
+    a, b = (runs._read(run).hint("merge") for run in runs.runs)
+    plan = a.join(b, ["h1", "h2"], "left_anti")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
 def test_minhash_estimates_the_share_of_common_shingles(spark):
     rnd = random.Random(2)
     rows, exact = [], []
