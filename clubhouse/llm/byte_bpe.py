@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -155,7 +156,9 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
+        vocabulary = pa.array(tokens, pa.binary())
         for lists in batches:
-            yield pa.array([b"".join(map(tokens.__getitem__, one.values.to_pylist() if one.is_valid else ())) for one in lists], pa.binary())
+            pieces = pa.ListArray.from_arrays(lists.offsets, vocabulary.take(lists.values))
+            yield pc.if_else(lists.is_valid(), pc.binary_join(pieces, b""), b"")
 
     return raw(ids)
