@@ -13,7 +13,7 @@ from clubhouse.operators import business, desk_replay, directory, front_desk, ha
 from clubhouse.plans import database
 from clubhouse.session import fresh_dir
 from clubhouse.sources import analyst_copy as analysts
-from clubhouse.sources import requests, tables_io, visit_table
+from clubhouse.sources import month_sketches, requests, schema_load, tables_io, visit_table
 from clubhouse.streaming import door
 from clubhouse.tables import Tables
 
@@ -50,6 +50,10 @@ def load_new_visits(spark: SparkSession, root: str) -> DataFrame:
     return visit_table.load_new_visits(_t(spark, root), fresh_dir(spark, "visit-table"))
 
 
+def enforce_schema(spark: SparkSession, root: str) -> DataFrame:
+    return schema_load.enforce_schema(_t(spark, root), fresh_dir(spark, "schema-load"))
+
+
 def shared_cards(spark: SparkSession, root: str) -> DataFrame:
     return quality.shared_cards(_t(spark, root))
 
@@ -412,7 +416,7 @@ def stream_change_requests(spark: SparkSession, root: str) -> DataFrame:
 
 # Estimates and models
 def approx_monthly_unique_members(spark: SparkSession, root: str) -> DataFrame:
-    return insights.approx_monthly_unique_members(_t(spark, root))
+    return month_sketches.monthly_unique_members(_t(spark, root), fresh_dir(spark, "month-sketches"))
 
 
 def visit_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -5,12 +5,13 @@ forecast."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubhouse.defaults import AS_OF
@@ -62,44 +63,55 @@ FEATURES = ["visits_30", "visits_90", "days_since_visit", "prior_subs", "tenure_
             "has_trainer", "late_renewals"]
 
 
+def _member_days(subs: DataFrame, visits: DataFrame) -> DataFrame:
+    """What is known of each member on each day that counts for them, from the days before
+    and the month after. Rows are counted by member and day first, so a member has
+    at most one row a day, however many subscriptions and visits they have."""
+    start, end = F.unix_date("start_date"), F.unix_date("end_date")
+    marks = [(start, "starts"), (F.greatest(start, end + 1), "ended"), (end, None)]
+    counts = ("starts", "ended", "visits")
+
+    def marked(rows: DataFrame, day: Column, what: str | None) -> DataFrame:
+        return rows.select("member_id", day.alias("day"), *[F.lit(int(c == what)).alias(c) for c in counts])
+
+    rows = reduce(DataFrame.unionByName, [marked(subs, day, what) for day, what in marks] + [marked(visits, F.unix_date("check_in_date"), "visits")])
+    daily = rows.filter("day is not null").groupBy("member_id", "day").agg(*[F.sum(c).alias(c) for c in counts])
+    by_day = Window.partitionBy("member_id").orderBy("day")
+    so_far = by_day.rangeBetween(Window.unboundedPreceding, 0)
+    return daily.select(
+        "member_id", F.date_from_unix_date("day").alias("end_date"),
+        F.sum("starts").over(by_day.rangeBetween(1, 30)).alias("next_starts"),
+        F.sum("starts").over(so_far).alias("starts"),
+        F.min(F.when(F.col("starts") > 0, F.col("day"))).over(so_far).alias("first_start"),
+        F.sum("ended").over(so_far).alias("ended"),
+        F.sum("visits").over(by_day.rangeBetween(-29, 0)).alias("visits_30"),
+        F.sum("visits").over(by_day.rangeBetween(-89, 0)).alias("visits_90"),
+        F.max(F.when(F.col("visits") > 0, F.col("day"))).over(so_far).alias("last_visit"))
+
+
 def churn_examples(t: Tables, as_of: dt.date = AS_OF) -> DataFrame:
     """One row per non-cancelled subscription with its label (no other
     non-cancelled subscription of the member starts within 30 days after its
     end) and features that use only rows dated on or before its end."""
     subs = (t.subscriptions.filter(F.col("status") != "Cancelled")
-            .select("subscription_id", "member_id", "plan_id", "trainer_id", "start_date", "end_date"))
-    later = subs.select("member_id", F.col("subscription_id").alias("o_id"), F.col("start_date").alias("o_start"),
-                        F.col("end_date").alias("o_end"))
-    pairs = subs.join(later, "member_id").filter(F.col("o_id") != F.col("subscription_id"))
-    hist = (pairs.groupBy("subscription_id")
-            .agg(F.max(F.when((F.col("o_start") > F.col("end_date"))
-                              & (F.col("o_start") <= F.date_add("end_date", 30)), 1).otherwise(0)).alias("renewed"),
-                 F.count_if(F.col("o_start") <= F.col("end_date")).alias("prior_subs"),
-                 F.min(F.when(F.col("o_start") <= F.col("end_date"), F.col("o_start"))).alias("first_start"),
-                 F.count_if((F.col("o_end") < F.col("end_date"))
-                            & (F.col("o_start") <= F.col("end_date"))).alias("late_renewals")))
-    days = t.attendance.groupBy("member_id", "check_in_date").agg(F.count(F.lit(1)).alias("n"))
-    vis = (subs.select("subscription_id", "member_id", "end_date")
-           .join(days, "member_id")
-           .filter(F.col("check_in_date") <= F.col("end_date"))
-           .groupBy("subscription_id")
-           .agg(F.sum(F.when(F.col("check_in_date") > F.date_sub("end_date", 30), F.col("n")).otherwise(0)).alias("visits_30"),
-                F.sum(F.when(F.col("check_in_date") > F.date_sub("end_date", 90), F.col("n")).otherwise(0)).alias("visits_90"),
-                F.max("check_in_date").alias("last_visit")))
-    ex = (subs.join(hist, "subscription_id", "left").join(vis, "subscription_id", "left")
-          .select("subscription_id", "member_id", "end_date",
-                  (1 - F.coalesce("renewed", F.lit(0))).cast("double").alias("label"),
-                  F.coalesce("visits_30", F.lit(0)).cast("double").alias("visits_30"),
-                  F.coalesce("visits_90", F.lit(0)).cast("double").alias("visits_90"),
-                  F.least(F.coalesce(F.datediff("end_date", "last_visit"), F.lit(365)), F.lit(365))
-                  .cast("double").alias("days_since_visit"),
-                  F.coalesce("prior_subs", F.lit(0)).cast("double").alias("prior_subs"),
-                  F.coalesce(F.datediff("end_date", F.least("first_start", "start_date")), F.lit(0))
-                  .cast("double").alias("tenure_days"),
-                  F.datediff("end_date", "start_date").cast("double").alias("term_days"),
-                  F.col("trainer_id").isNotNull().cast("double").alias("has_trainer"),
-                  F.coalesce("late_renewals", F.lit(0)).cast("double").alias("late_renewals")))
-    return ex
+            .select("subscription_id", "member_id", "trainer_id", "start_date", "end_date"))
+    known = subs.join(_member_days(subs, t.attendance), ["member_id", "end_date"], "left")
+    start, end = F.unix_date("start_date"), F.unix_date("end_date")
+    others_next = F.col("next_starts") - start.between(end + 1, end + 30).cast("int")
+
+    def number(value: Column) -> Column:
+        return F.coalesce(value, F.lit(0)).cast("double")
+
+    return known.select(
+        "subscription_id", "member_id", "end_date",
+        (1 - F.coalesce(others_next > 0, F.lit(False)).cast("int")).cast("double").alias("label"),
+        number(F.col("visits_30")).alias("visits_30"), number(F.col("visits_90")).alias("visits_90"),
+        F.least(F.coalesce(end - F.col("last_visit"), F.lit(365)), F.lit(365)).cast("double").alias("days_since_visit"),
+        number(F.col("starts") - (start <= end).cast("int")).alias("prior_subs"),
+        number(end - F.least("first_start", start)).alias("tenure_days"),
+        (end - start).cast("double").alias("term_days"),
+        F.col("trainer_id").isNotNull().cast("double").alias("has_trainer"),
+        number(F.col("ended")).alias("late_renewals"))
 
 
 def churn_risk_model(t: Tables, as_of: dt.date = AS_OF) -> DataFrame:

@@ -62,17 +62,20 @@ def _violations(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> D
             .select(F.lit(table).alias("table_name"), "row_key", "rule"))
 
 
+def broken_rules(table: str) -> list[tuple[str, Column]]:
+    """The table's required-field, allowed-value and range rules: (name, true where a row breaks it)."""
+    rules = [(f"not_null:{col}", F.col(col).isNull()) for col in REQUIRED[table]]
+    for col, allowed in ALLOWED.get(table, {}).items():
+        rules.append((f"check:{col}", F.coalesce(~F.col(col).isin(*allowed), F.lit(False))))
+    for col, holds in _ranges(table).items():
+        rules.append((f"check:{col}", F.coalesce(~holds, F.lit(False))))
+    return rules
+
+
 def check_constraints(t: Tables) -> DataFrame:
     """One row per (table, key, rule) broken: 'not_null:<col>', 'check:<col>'
     and 'check:dates'."""
-    parts = []
-    for table in DOMAIN_TABLES:
-        rules = [(f"not_null:{col}", F.col(col).isNull()) for col in REQUIRED[table]]
-        for col, allowed in ALLOWED.get(table, {}).items():
-            rules.append((f"check:{col}", F.coalesce(~F.col(col).isin(*allowed), F.lit(False))))
-        for col, holds in _ranges(table).items():
-            rules.append((f"check:{col}", F.coalesce(~holds, F.lit(False))))
-        parts.append(_violations(t.get(table), table, rules))
+    parts = [_violations(t.get(table), table, broken_rules(table)) for table in DOMAIN_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
