@@ -12,13 +12,14 @@ requests of the same batch use map-side minima per key, or the round-based
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubhouse.defaults import AS_OF, GENDERS, MEMBER_STATUSES, PLAN_STATUSES, ROLES, TRAINER_STATUSES
 from clubhouse.functions import add_months_capped, blank_to_null, hms, trim_unicode, utc_date, utc_day_seconds
-from clubhouse.functions.ranking import global_positions
+from clubhouse.functions.ranking import global_positions, grouped_positions
 from clubhouse.operators.claims import first_claims
 from clubhouse.operators.directory import latest_subscription
 from clubhouse.operators.lifecycle import JobResult, alerts_for_new_subscriptions, max_id, number_alerts
@@ -154,6 +155,8 @@ def _renewal(state: Column, request: Column, as_of: dt.date) -> Column:
                     F.concat(state.getField("done"), F.array(verdict)).alias("done"))
 
 
+#: So many renewals of one member are decided in one row.
+RENEWALS_AT_ONCE = 1000
 _RENEWAL_STATE = ("struct<cur: struct<id: bigint, seq: bigint, plan: struct<id: bigint, active: boolean, months: int>, trainer_id: bigint, "
                   "start_date: date, end_date: date>, done: array<struct<seq: bigint, accepted: boolean, reason: string, prior_id: bigint, "
                   "prior_seq: bigint, plan_id: bigint, trainer_id: bigint, start_date: date, end_date: date>>>")
@@ -166,20 +169,27 @@ def renew_subscriptions(t: Tables, as_of: dt.date = AS_OF, require_active_traine
     prior and makes the member Active.
 
     A member's renewals depend on one another, so they are folded in order, as
-    column expressions over the member's requests of this batch."""
+    column expressions over the member's requests of this batch. Members with more
+    than ``RENEWALS_AT_ONCE`` go on from where they were in further passes."""
     r = requests_of(t, "renew")
     plans = t.plans.select("plan_id", (F.col("status") == "Active").alias("active"), F.col("duration_months").alias("months"))
     plan = F.struct(F.col("plan_id").alias("id"), "active", "months").alias("plan")
     requests = (r.filter("valid").select("seq", "member_id", "plan_id", "trainer_id").join(plans, "plan_id", "left")
                 .join(_flag(_trainers_allowed(t, require_active_trainer), "trainer_id", "trainer_ok"), "trainer_id", "left")
-                .groupBy("member_id").agg(F.sort_array(F.collect_list(F.struct(
-                    "seq", plan, "trainer_id", F.coalesce("trainer_ok", F.lit(False)).alias("trainer_ok")))).alias("requests")))
+                .select("seq", "member_id", F.struct("seq", plan, "trainer_id", F.coalesce("trainer_ok", F.lit(False)).alias("trainer_ok")).alias("request")))
+    requests = grouped_positions(requests, "member_id", ["seq"]).withColumn("turn", F.floor((F.col("position") - 1) / RENEWALS_AT_ONCE))
     prior = (latest_subscription(t).join(plans, "plan_id", "left")
              .select("member_id", F.struct(F.col("subscription_id").alias("id"), F.lit(None).cast("bigint").alias("seq"), plan, "trainer_id",
                                            "start_date", "end_date").alias("cur")))
     before = F.struct(F.col("cur"), F.array().alias("done")).cast(_RENEWAL_STATE)
-    folded = materialize(requests.join(prior, "member_id", "left").select("member_id", F.inline(F.aggregate(
-        "requests", before, lambda state, request: _renewal(state, request, as_of).cast(_RENEWAL_STATE), lambda state: state.getField("done")))))
+    parts = []
+    for turn in range((requests.agg(F.max("turn")).first()[0] or 0) + 1):
+        batch = requests.filter(F.col("turn") == turn).groupBy("member_id").agg(F.sort_array(F.collect_list("request")).alias("requests"))
+        after = materialize(batch.join(prior, "member_id", "left").select("member_id", F.aggregate(
+            "requests", before, lambda state, request: _renewal(state, request, as_of).cast(_RENEWAL_STATE)).alias("state")))
+        parts.append(after.select("member_id", F.inline("state.done")))
+        prior = after.select("member_id", "state.cur")
+    folded = reduce(DataFrame.unionByName, parts)
     ms = max_id(t.subscriptions, "subscription_id")
     acc = global_positions(folded.filter("accepted"), ["seq"], "_rank").withColumn("subscription_id",
                                                                                    F.col("_rank") + ms)

@@ -144,6 +144,15 @@ def daily_counts(t: Tables, first: dt.date, last: dt.date) -> DataFrame:
     return dates.join(counts, "date", "left").select("date", F.coalesce("c", F.lit(0)).alias("c"))
 
 
+def _weekday_shares(days: DataFrame) -> Column:
+    """The mean count of a date's weekday in ``days``, relative to the mean over all weekdays."""
+    means = {r.day: r.c for r in days.groupBy(F.weekday("date").alias("day")).agg(F.avg("c").alias("c")).collect()}
+    overall = sum(means.values()) / 7
+    if len(means) < 7 or not overall:
+        return F.lit(1.0)
+    return F.get(F.array(*[F.lit(means[day] / overall) for day in range(7)]), F.weekday("date"))
+
+
 def occupancy_forecast(t: Tables, as_of: dt.date = AS_OF, horizon: int = 28, trend_window: int = 182) -> DataFrame:
     """Forecast daily check-ins for the ``horizon`` dates up to ``as_of`` from
     the counts before them, next to the actual counts.
@@ -152,7 +161,9 @@ def occupancy_forecast(t: Tables, as_of: dt.date = AS_OF, horizon: int = 28, tre
     trend fitted over the last ``trend_window`` days moves it forward, but
     only when the trend's drift over the horizon exceeds the day-to-day
     noise; the slope is shrunk by its signal-to-noise ratio, so a weak trend
-    barely moves the level. The daily series is small (one row per date), so
+    barely moves the level. Weekdays get their usual share of the level if the shares
+    learned from the days before the last ``horizon`` fit those clearly better than
+    their plain mean does. The daily series is small (one row per date), so
     its few summary numbers are computed by Spark aggregates and combined on
     the driver."""
     cutoff = as_of - dt.timedelta(days=horizon)
@@ -171,9 +182,13 @@ def occupancy_forecast(t: Tables, as_of: dt.date = AS_OF, horizon: int = 28, tre
     damp = tstat * tstat / (tstat * tstat + 25.0)
     use_trend = abs(slope) * horizon > noise
     step = damp * slope if use_trend else 0.0
+    shares = _weekday_shares(hist.filter(~recent))
+    plain, shared = hist.filter(recent).agg(F.avg(F.abs(F.col("c") - level)), F.avg(F.abs(F.col("c") - level * shares))).first()
+    if plain is None or shared > 0.9 * plain:
+        shares = F.lit(1.0)
     centre = (horizon - 1) / 2.0
     ahead = F.datediff("date", F.lit(cutoff)) + F.lit(centre)
-    forecast = F.greatest(F.lit(level) + F.lit(step) * ahead, F.lit(0.0))
+    forecast = F.greatest((F.lit(level) + F.lit(step) * ahead) * shares, F.lit(0.0))
     return (series.filter(F.col("date") > F.lit(cutoff))
             .select("date", forecast.cast("double").alias("forecast"), F.col("c").cast("bigint").alias("actual"))
             .orderBy("date"))

@@ -119,9 +119,11 @@ def test_check_in_matches_sequential_rules(odd):
     assert got == expect
 
 
-def test_renewals_match_sequential_rules(odd):
+@pytest.mark.parametrize("at_once", [1000, 1])
+def test_renewals_match_sequential_rules(odd, monkeypatch, at_once):
     import datetime as dt
 
+    monkeypatch.setattr(fd, "RENEWALS_AT_ONCE", at_once)
     t, parsed = odd
     as_of = dt.date(2026, 8, 13)
     plans = {p.plan_id: (p.status, p.duration_months) for p in t.plans.collect()}

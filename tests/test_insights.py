@@ -71,3 +71,13 @@ def test_forecast_no_worse_than_recent_mean(spark):
         mae = sum(abs(r.forecast - r.actual) for r in fc) / 28
         assert mae <= sum(abs(base - r.actual) for r in fc) / 28 + 1e-9
         assert [r.actual for r in fc] == [series[r.date] for r in fc]
+
+
+def test_forecast_follows_the_weekdays(spark):
+    """Made-up club: 30 visits on weekdays and 6 at weekends, so no flat forecast comes close."""
+    day = F.explode(F.sequence(F.lit(dt.date(2026, 1, 1)), F.lit(dt.date(2026, 8, 13))))
+    visits = (spark.range(1).select(day.alias("check_in_date"))
+              .withColumn("member_id", F.explode(F.sequence(F.lit(1), F.when(F.weekday("check_in_date") < 5, 30).otherwise(6)))))
+    fc = I.occupancy_forecast(Tables.of(spark, attendance=visits)).collect()
+    assert [r.actual for r in fc] == [30 if r.date.weekday() < 5 else 6 for r in fc]
+    assert all(abs(r.forecast - r.actual) < 1 for r in fc)
