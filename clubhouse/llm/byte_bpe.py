@@ -138,7 +138,7 @@ def encode(text: Column, ranks: dict[bytes, int], split_pattern: str = SPLIT_PAT
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces_of = regex.compile(split_pattern).findall
-        encoder = PieceEncoder(ByteBpe(ranks))
+        encoder = PieceEncoder(ByteBpe(ranks), limit=200_000)
         for texts in batches:
             parts = [encoder(*flat([pieces_of(t) for t in group])) for group in small_batches(texts)] or [(np.zeros(0, np.int32),) * 2]
             sizes = np.concatenate([p[1] for p in parts])
