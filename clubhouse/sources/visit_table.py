@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clubhouse.defaults import AS_OF
+from clubhouse.session import fresh_dir
 from clubhouse.tables import SCHEMAS, Tables, conform
 
+#: The ids of a delivery of up to so many visits are sent to the files of the table; those of a larger one meet the table's ids in a shuffle.
+SENT_IDS = 4_000_000
+
 
 def _stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{SCHEMAS['attendance']}, month string, delivery date").parquet(path)
@@ -30,16 +34,21 @@ def create_visits(visits: DataFrame, path: str) -> None:
     _append(visits, path, None)
 
 
+def repeated_ids(visits: DataFrame, path: str) -> DataFrame:
+    """The ``attendance_id`` of ``visits`` that the table holds already. The history is
+    searched where it lies: only these ids leave its files, whatever the order of the ids."""
+    low, high, n = visits.agg(F.min("attendance_id"), F.max("attendance_id"), F.count("attendance_id")).first()
+    held = _stored(visits.sparkSession, path).filter(F.col("attendance_id").between(low, high)).select("attendance_id")
+    ids = visits.select("attendance_id")
+    return held.join(F.broadcast(ids) if n <= SENT_IDS else ids, "attendance_id", "left_semi")
+
+
 def add_visits(visits: DataFrame, path: str, delivery: dt.date) -> None:
     """Add the visits of one delivery that the table doesn't hold yet, by ``attendance_id``.
-    Repeating a delivery adds nothing, and one that was stopped goes on where it
-    was. Ids rise as visits are recorded, so the files' statistics leave few of
-    them to be searched for the delivery's ids."""
-    low, high = visits.agg(F.min("attendance_id"), F.max("attendance_id")).first()
-    if low is None:
+    Repeating a delivery adds nothing, and one that was stopped goes on where it was."""
+    if visits.filter("attendance_id is not null").isEmpty():
         return
-    held = _stored(visits.sparkSession, path).filter(F.col("attendance_id").between(low, high)).select("attendance_id")
-    _append(visits.dropDuplicates(["attendance_id"]).join(held, "attendance_id", "left_anti"), path, delivery)
+    _append(visits.dropDuplicates(["attendance_id"]).join(repeated_ids(visits, path), "attendance_id", "left_anti"), path, delivery)
 
 
 def read_visits(spark: SparkSession, path: str) -> DataFrame:
@@ -58,10 +67,14 @@ def deliveries(spark: SparkSession, path: str) -> DataFrame:
 
 def load_new_visits(t: Tables, path: str, start: dt.date = AS_OF - dt.timedelta(days=6)) -> DataFrame:
     """Build a visits table at ``path`` from the visits recorded before ``start``, then add
-    each later day's as a delivery, in order. Returns what each delivery added."""
+    each later day's as a delivery, in order. Returns what each delivery added.
+    The later visits are first set apart by day, so that a delivery reads only its own."""
     recorded = F.to_date("created_at")
     create_visits(t.attendance.filter(recorded < F.lit(start)), path)
-    days = t.attendance.filter(recorded >= F.lit(start)).select(recorded.alias("day")).distinct().orderBy("day").collect()
-    for day, in days:
-        add_visits(t.attendance.filter(recorded == F.lit(day)), path, day)
+    apart = fresh_dir(t.spark, "deliveries")
+    (t.attendance.filter(recorded >= F.lit(start)).withColumn("day", recorded).hint("rebalance", "day")
+     .write.partitionBy("day").parquet(apart))
+    new = t.spark.read.schema(f"{SCHEMAS['attendance']}, day date").parquet(apart)
+    for day, in new.select("day").distinct().orderBy("day").collect():
+        add_visits(new.filter(F.col("day") == F.lit(day)).drop("day"), path, day)
     return deliveries(t.spark, path)

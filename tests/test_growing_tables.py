@@ -38,6 +38,28 @@ def test_a_repeated_delivery_adds_nothing(spark, tmp_path):
     assert {tuple(r) for r in visit_table.deliveries(spark, path).collect()} == {(day, "2026-07", 1, 2), (day, "2026-08", 1, 1)}
 
 
+def test_the_history_is_not_shuffled_for_a_delivery(spark, tmp_path, capsys):
+    path = str(tmp_path / "visits")
+    visit_table.create_visits(spark.createDataFrame([visit(n, 6) for n in (1, 5, 9)], SCHEMAS["attendance"]), path)
+    repeated = visit_table.repeated_ids(spark.createDataFrame([visit(n, 7) for n in (0, 5, 10)], SCHEMAS["attendance"]), path)
+    assert [r.attendance_id for r in repeated.collect()] == [5]
+    capsys.readouterr()
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent whole
+    try:
+        visit_table.repeated_ids(spark.createDataFrame([visit(5, 7)], SCHEMAS["attendance"]), path).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_no_delivery_after_the_latest_visit(spark, tmp_path):
+    t = Tables.of(spark, attendance=spark.createDataFrame([visit(1, 6), visit(2, 7)], SCHEMAS["attendance"]))
+    assert visit_table.load_new_visits(t, str(tmp_path / "visits"), dt.date(2026, 8, 2)).isEmpty()
+    assert visit_table.read_visits(spark, str(tmp_path / "visits")).count() == 2
+
+
 def test_deliveries_give_the_whole_table(spark, tmp_path):
     t = Tables(spark, data_dir("sf0.001"))
     visit_table.load_new_visits(t, str(tmp_path / "visits"))
