@@ -20,7 +20,7 @@ from clubhouse.functions.ranking import global_positions, latest_before
 from clubhouse.operators import front_desk
 from clubhouse.operators.lifecycle import JobResult, max_id
 from clubhouse.session import materialize
-from clubhouse.sources.requests import parse_requests
+from clubhouse.sources.requests import parsed_once
 from clubhouse.tables import Tables
 
 KINDS = ("check_in", "check_out", "set_member_status", "renew")
@@ -37,7 +37,7 @@ def work_through(t: Tables, as_of: dt.date = AS_OF) -> JobResult:
     ``attendance_id`` can only name a visit of the given table. Verdicts have
     one row a request with the visits it opened or closed, ascending."""
     if t.parsed_requests is None:
-        t = t.with_parsed_requests(materialize(parse_requests(t.change_requests.filter(F.col("kind").isin(*KINDS)))))
+        t = t.with_parsed_requests(parsed_once(t.change_requests.filter(F.col("kind").isin(*KINDS))))
     renewed, restated = front_desk.renew_subscriptions(t, as_of), front_desk.set_member_status(t)
     renewals, statuses = materialize(renewed.verdicts), materialize(restated.verdicts)
     changes = (statuses.filter("accepted").select("member_id", "seq", "status")

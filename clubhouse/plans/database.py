@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from clubhouse.defaults import ADMIN_EMAIL, AS_OF, NOW
 from clubhouse.functions.ranking import global_positions
 from clubhouse.operators import desk_replay, directory, front_desk, lifecycle, reports
-from clubhouse.session import materialize
 from clubhouse.sources import tables_io
-from clubhouse.sources.requests import parse_requests
+from clubhouse.sources.requests import parsed_once
 from clubhouse.tables import DOMAIN_TABLES, Tables, conform
 
 
@@ -91,7 +90,7 @@ def apply_change_requests(t: Tables, out_dir: str, as_of: dt.date = AS_OF) -> Da
     one verdict per request: seq, kind, accepted, reason. The final tables are
     in ``out_dir/final``."""
     spark = t.spark
-    cur = t.with_parsed_requests(materialize(parse_requests(t.change_requests)))
+    cur = t.with_parsed_requests(parsed_once(t.change_requests))
     verdicts = []
     for i, (kind, job) in enumerate(PHASES):
         step = f"{out_dir}/{i:02d}-{kind}"

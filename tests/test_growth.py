@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clubhouse.functions import round_ratio
 from clubhouse.operators import business, quality
-from clubhouse.sources.requests import parse_requests
+from clubhouse.sources.requests import parse_requests, parsed_once
 from clubhouse.streaming import door
 from clubhouse.tables import Tables
 
@@ -33,6 +33,13 @@ def test_an_oversized_number_is_refused_and_its_neighbours_are_not(spark):
     assert got == {1: (False, "bad_value:duration_months", None), 2: (True, None, 3)}
 
 
+def test_a_feed_in_one_file_is_parsed_by_several_tasks(spark):
+    feed = spark.range(200).selectExpr("id seq", "'check_in' kind", "timestamp'2026-08-01' received_at", "concat('{\"member_id\": ', id, '}') body").coalesce(1)
+    parsed = parsed_once(feed)
+    assert parsed.select(F.spark_partition_id()).distinct().count() > 1
+    assert sorted((r.seq, r.member_id) for r in parsed.collect()) == [(i, i) for i in range(200)]
+
+
 def events(spark, rows):
     df = spark.createDataFrame([(i, 7, "in", dt.datetime(2026, 8, day, 9), "north", dt.datetime(2026, 8, day, 10)) for i, day in rows],
                                "event_id long, member_id long, event_type string, ts timestamp, gate string, received_at timestamp")
